@@ -10,7 +10,7 @@ _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def to_number(text: Column) -> Column:
     """Decimal text to double; empty text, words such as 'n/a', 'NaN' or 'inf', and NULL give NULL."""
-    return F.when(text.rlike(_DECIMAL), F.try_cast(text, "double"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def without_commas(text: Column) -> Column:
