@@ -243,12 +243,15 @@ def prepare_dose_reports(raw: DataFrame) -> DataFrame:
     return with_report_date(raw).withColumn("location", F.rtrim(F.col("location"))).select(*DOSE_TABLE_COLUMNS)
 
 
-def merge_reports(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
+def merge_reports(table: VersionedTable, batch: DataFrame, batch_id: str,
+                  derived: dict | None = None) -> bool:
     """Merge one delivery of prepared report rows into a keyed table.
 
     Per (iso_code, report_date) the row with the greatest ``loaded_at`` wins. Rows whose date did not
-    parse go to the ``quarantine`` part. The batch id is recorded in the same commit, so re-applying
-    a batch, or restarting after a stop, changes nothing. Returns False when the batch was already in.
+    parse go to the ``quarantine`` part. ``derived`` maps further part names to functions of
+    (parts written so far, previous state, batch) that build tables kept in step with the keyed rows.
+    The batch id is recorded in the same commit, so re-applying a batch, or restarting after a stop,
+    changes nothing. Returns False when the batch was already applied.
     """
     meta = table.meta()
     applied = set(meta.get("batches", []))
@@ -260,8 +263,10 @@ def merge_reports(table: VersionedTable, batch: DataFrame, batch_id: str) -> boo
     merged = latest_per_key(good if current is None else current.unionByName(good), REPORT_KEY, "loaded_at")
     old_bad = table.read("quarantine")
     quarantine = bad if old_bad is None else old_bad.unionByName(bad)
-    table.commit({"data": merged, "quarantine": quarantine},
-                 meta={**meta, "batches": sorted(applied | {batch_id})})
+    parts = {"data": merged, "quarantine": quarantine}
+    for name, build in (derived or {}).items():
+        parts[name] = (lambda written, build=build: build(written, table, good))
+    table.commit(parts, meta={**meta, "batches": sorted(applied | {batch_id})})
     return True
 
 

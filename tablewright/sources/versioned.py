@@ -106,20 +106,28 @@ class VersionedTable:
         schema = StructType.fromJson(json.loads(entry["schema"]))
         return self.spark.read.schema(schema).parquet(f"{self.root}/{entry['path']}")
 
-    def commit(self, parts: dict[str, DataFrame], meta: dict | None = None,
+    def commit(self, parts: dict, meta: dict | None = None,
                partition_by: dict[str, list[str]] | None = None) -> int:
-        """Write the given parts as the next version; parts not given carry over unchanged."""
+        """Write the given parts as the next version; parts not given carry over unchanged.
+
+        A part is a DataFrame, or a function that receives the parts written so far in this commit
+        (read back from their new files) and returns one, so a derived part is computed from the
+        written data instead of re-running its lineage.
+        """
         state = self.state()
         version = state["version"] + 1 if state else 1
         entries = dict(state["parts"]) if state else {}
         attempt = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
-        for name, df in parts.items():
+        written: dict[str, DataFrame] = {}
+        for name, part in parts.items():
+            df = part(written) if callable(part) else part
             rel = f"{attempt}/{name}"
             writer = df.write.mode("errorifexists")
             if partition_by and partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(f"{self.root}/{rel}")
             entries[name] = {"path": rel, "schema": df.schema.json()}
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{rel}")
         record = {"version": version, "parts": entries, "meta": meta if meta is not None else
                   (state["meta"] if state else {})}
         self._files.publish_text(f"_commits/{version:010d}.json", json.dumps(record))
