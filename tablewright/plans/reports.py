@@ -282,3 +282,104 @@ def dose_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_work_root(spark, "dose_reports"))
     merge_reports(table, prepare_dose_reports(read_table(spark, data_dir, "daily_doses")), "daily_doses")
     return table.read("data")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the
+# queries above return; the tests compare each query with its statement.
+REPORT_DATE_SQL = """CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
+    THEN CAST(try_strptime('20' || split_part(date, '/', 3) || '-' || split_part(date, '/', 1) || '-'
+                           || split_part(date, '/', 2), '%Y-%m-%d') AS DATE) END"""
+
+DASHBOARD_FILTER_SQL = """continent IS NOT NULL AND lower(location) NOT IN (""" + ", ".join(
+    f"'{name.lower()}'" for name in AGGREGATE_LOCATIONS) + ")"
+
+DAILY_REPORT_DATE_REPAIR_SQL = f"""
+SELECT 'cases' AS source, iso_code, location, date, {REPORT_DATE_SQL} AS report_date FROM daily_cases
+UNION ALL
+SELECT 'doses' AS source, iso_code, location, date, {REPORT_DATE_SQL} AS report_date FROM daily_doses"""
+
+CASE_LISTING_SQL = f"""
+SELECT location, {REPORT_DATE_SQL} AS report_date, total_cases, new_cases, total_deaths, population
+FROM daily_cases ORDER BY location NULLS FIRST, report_date NULLS FIRST"""
+
+MORTALITY_RATE_SEARCH_SQL = f"""
+SELECT location, {REPORT_DATE_SQL} AS report_date, total_cases, total_deaths,
+       CASE WHEN total_cases <> 0 THEN total_deaths::DOUBLE / total_cases::DOUBLE * 100 END AS mortality_rate
+FROM daily_cases WHERE contains(lower(location), 'states')"""
+
+INFECTION_RATE_SEARCH_SQL = f"""
+SELECT location, {REPORT_DATE_SQL} AS report_date, total_cases, population,
+       CASE WHEN population <> 0 THEN total_cases::DOUBLE / population::DOUBLE * 100 END
+           AS percent_population_infected
+FROM daily_cases WHERE contains(lower(location), 'states')"""
+
+PEAK_INFECTION_BY_LOCATION_SQL = """
+SELECT location, population, max(total_cases) AS highest_infection_count,
+       max(CASE WHEN population <> 0 THEN total_cases::DOUBLE / population::DOUBLE * 100 END)
+           AS percent_population_infected
+FROM daily_cases GROUP BY location, population"""
+
+PEAK_DEATHS_BY_LOCATION_SQL = """
+SELECT location, max(total_deaths) AS total_death_count FROM daily_cases
+WHERE continent IS NOT NULL GROUP BY location"""
+
+PEAK_DEATHS_BY_CONTINENT_SQL = """
+SELECT continent, max(total_deaths) AS peak_death_count FROM daily_cases
+WHERE continent IS NOT NULL GROUP BY continent"""
+
+DAILY_GLOBAL_DEATH_PCT_SQL = f"""
+SELECT report_date, total_cases, total_deaths,
+       CASE WHEN total_cases <> 0 THEN total_deaths::DOUBLE / total_cases::DOUBLE * 100 END AS death_percentage
+FROM (SELECT {REPORT_DATE_SQL} AS report_date, CAST(sum(new_cases) AS BIGINT) AS total_cases,
+             CAST(sum(new_deaths) AS BIGINT) AS total_deaths
+      FROM daily_cases WHERE continent IS NOT NULL GROUP BY 1)"""
+
+VACCINATION_ROLLING_SQL = f"""
+WITH c AS (SELECT continent, location, {REPORT_DATE_SQL} AS report_date, population FROM daily_cases
+           WHERE continent IS NOT NULL),
+     d AS (SELECT location, {REPORT_DATE_SQL} AS report_date, new_vaccinations FROM daily_doses)
+SELECT c.continent, c.location, c.report_date, c.population, d.new_vaccinations,
+       CAST(sum(d.new_vaccinations) OVER (PARTITION BY rtrim(c.location) ORDER BY c.report_date) AS BIGINT)
+           AS rolling_vaccination_count
+FROM c JOIN d ON rtrim(c.location) = rtrim(d.location) AND c.report_date = d.report_date"""
+
+VACCINATION_ROLLING_PCT_SQL = f"""
+SELECT *, CASE WHEN population <> 0 THEN rolling_vaccination_count::DOUBLE / population::DOUBLE * 100 END
+           AS percent_population_vaccinated
+FROM ({VACCINATION_ROLLING_SQL})"""
+
+MART_GLOBAL_TOTALS_SQL = """
+SELECT total_cases, total_deaths,
+       CASE WHEN total_cases <> 0 THEN total_deaths::DOUBLE / total_cases::DOUBLE * 100 END AS death_percentage
+FROM (SELECT CAST(sum(new_cases) AS BIGINT) AS total_cases, CAST(sum(new_deaths) AS BIGINT) AS total_deaths
+      FROM daily_cases WHERE continent IS NOT NULL)"""
+
+MART_DEATHS_BY_LOCATION_SQL = f"""
+SELECT location, CAST(sum(new_deaths) AS BIGINT) AS total_deaths FROM daily_cases
+WHERE {DASHBOARD_FILTER_SQL} GROUP BY location"""
+
+MART_PEAK_INFECTION_SQL = f"""
+SELECT location, population, max(total_cases) AS highest_infection_count,
+       max(CASE WHEN population <> 0 THEN total_cases::DOUBLE / population::DOUBLE * 100 END)
+           AS percent_population_infected
+FROM daily_cases WHERE {DASHBOARD_FILTER_SQL} GROUP BY location, population"""
+
+MART_PEAK_INFECTION_DAILY_SQL = f"""
+SELECT location, population, {REPORT_DATE_SQL} AS report_date, max(total_cases) AS highest_infection_count,
+       max(CASE WHEN population <> 0 THEN total_cases::DOUBLE / population::DOUBLE * 100 END)
+           AS percent_population_infected
+FROM daily_cases WHERE {DASHBOARD_FILTER_SQL} GROUP BY location, population, 3"""
+
+DAILY_REPORT_UPSERT_SQL = f"""
+SELECT iso_code, report_date, continent, location, date, population, total_cases, new_cases, total_deaths,
+       new_deaths, loaded_at
+FROM (SELECT *, {REPORT_DATE_SQL} AS report_date FROM daily_cases)
+WHERE report_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY iso_code, report_date ORDER BY loaded_at DESC) = 1"""
+
+DOSE_REPORT_UPSERT_SQL = f"""
+SELECT iso_code, report_date, continent, rtrim(location) AS location, date, new_vaccinations,
+       total_vaccinations, people_vaccinated, loaded_at
+FROM (SELECT *, {REPORT_DATE_SQL} AS report_date FROM daily_doses)
+WHERE report_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY iso_code, report_date ORDER BY loaded_at DESC) = 1"""
