@@ -190,3 +190,100 @@ def distinct_owner_estimate(df: DataFrame, group: str, value: str, lg_k: int = 1
 def approx_distinct_owners_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     out = distinct_owner_estimate(sales(spark, data_dir), "land_use", "owner_name")
     return out.withColumnRenamed("approx_owner_names", "approx_owners")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the
+# queries above return; the tests compare each query with its statement.
+LONG_DATE_SQL = """CASE WHEN regexp_full_match(sale_date, '(?i)(january|february|march|april|may|june|july|august|september|october|november|december) [0-9]{1,2}, [0-9]{4}')
+    THEN CAST(try_strptime(sale_date, '%B %d, %Y') AS DATE) END"""
+
+SALE_DATE_PARSE_SQL = f"SELECT unique_id, sale_date, {LONG_DATE_SQL} AS sale_date_converted FROM property_sales"
+
+BLANK_ADDRESS_LISTING_SQL = """
+SELECT unique_id, parcel_id, property_address FROM property_sales WHERE property_address = ''
+ORDER BY parcel_id, unique_id"""
+
+ADDRESS_FILL_PAIRS_SQL = """
+SELECT a.unique_id AS a_unique_id, a.parcel_id AS a_parcel_id, b.property_address AS b_property_address,
+       count(*) AS n_siblings
+FROM property_sales a JOIN property_sales b ON a.parcel_id = b.parcel_id AND a.unique_id <> b.unique_id
+WHERE a.property_address = ''
+GROUP BY 1, 2, 3"""
+
+FILLED_ADDRESS_SQL = """
+SELECT s.*, coalesce(CASE WHEN s.property_address = '' THEN d.donor END, s.property_address) AS filled_address,
+       s.property_address = '' AND d.donor IS NOT NULL AS filled
+FROM property_sales s
+LEFT JOIN (SELECT parcel_id, arg_min(property_address, unique_id) AS donor FROM property_sales
+           WHERE property_address <> '' GROUP BY parcel_id) d ON s.parcel_id = d.parcel_id"""
+
+ADDRESS_FILL_FROM_SIBLING_SQL = f"""
+SELECT unique_id, parcel_id, filled_address AS property_address, filled FROM ({FILLED_ADDRESS_SQL})"""
+
+PROPERTY_ADDRESS_SPLIT_SQL = """
+SELECT unique_id, property_address, string_split(property_address, ',')[1] AS property_split_address,
+       string_split(property_address, ',')[-1] AS property_split_city
+FROM property_sales"""
+
+OWNER_ADDRESS_SPLIT_SQL = """
+SELECT unique_id, owner_address, string_split(owner_address, ',')[1] AS owner_split_address,
+       CASE WHEN len(string_split(owner_address, ',')) >= 3 THEN string_split(owner_address, ',')[-2]
+            ELSE string_split(owner_address, ',')[1] END AS owner_split_city,
+       string_split(owner_address, ',')[-1] AS owner_split_state
+FROM property_sales"""
+
+VACANCY_FLAG_COUNTS_SQL = """
+SELECT sold_as_vacant, count(sold_as_vacant) AS n FROM property_sales GROUP BY sold_as_vacant
+ORDER BY n, sold_as_vacant NULLS FIRST"""
+
+VACANCY_FLAG_RECODE_SQL = """
+SELECT unique_id, CASE WHEN upper(sold_as_vacant) = 'Y' THEN 'Yes' WHEN upper(sold_as_vacant) = 'N' THEN 'No'
+                       ELSE sold_as_vacant END AS sold_as_vacant
+FROM property_sales"""
+
+SALE_DUPLICATE_PREVIEW_SQL = """
+SELECT * FROM (
+  SELECT unique_id, parcel_id, property_address, sale_price, sale_date, owner_name, legal_reference,
+         CAST(row_number() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, owner_name,
+                                 legal_reference ORDER BY unique_id) AS INTEGER) AS row_num
+  FROM property_sales) WHERE row_num > 1"""
+
+SALE_DEDUPE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, owner_name,
+                               legal_reference ORDER BY unique_id) AS rn
+  FROM property_sales) WHERE rn = 1"""
+
+HOUSING_CLEANING_JOB_SQL = f"""
+WITH filled AS (SELECT * EXCLUDE (property_address, filled, filled_address),
+                       filled_address AS property_address
+                FROM ({FILLED_ADDRESS_SQL})),
+     unique_sales AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, owner_name,
+                                 legal_reference ORDER BY unique_id) AS rn FROM filled) WHERE rn = 1)
+SELECT unique_id, parcel_id, land_use, property_address, sale_date, {LONG_DATE_SQL} AS sale_date_converted,
+       sale_price, legal_reference,
+       CASE WHEN upper(sold_as_vacant) = 'Y' THEN 'Yes' WHEN upper(sold_as_vacant) = 'N' THEN 'No'
+            ELSE sold_as_vacant END AS sold_as_vacant,
+       owner_name, owner_address, string_split(owner_address, ',')[1] AS owner_split_address,
+       CASE WHEN len(string_split(owner_address, ',')) >= 3 THEN string_split(owner_address, ',')[-2]
+            ELSE string_split(owner_address, ',')[1] END AS owner_split_city,
+       string_split(owner_address, ',')[-1] AS owner_split_state,
+       string_split(property_address, ',')[1] AS property_split_address,
+       string_split(property_address, ',')[-1] AS property_split_city,
+       acreage, total_value, year_built, bedrooms, full_bath, half_bath
+FROM unique_sales"""
+
+PARCEL_SALE_HISTORY_SQL = f"""
+WITH c AS ({HOUSING_CLEANING_JOB_SQL})
+SELECT parcel_id, count(*) AS n_sales, min(sale_date_converted) AS first_sale,
+       max(sale_date_converted) AS last_sale,
+       arg_min_null(sale_price, (sale_date_converted, unique_id)) FILTER (WHERE sale_date_converted IS NOT NULL)
+           AS first_price,
+       arg_max_null(sale_price, (sale_date_converted, unique_id)) FILTER (WHERE sale_date_converted IS NOT NULL)
+           AS last_price,
+       arg_max_null(sale_price, (sale_date_converted, unique_id)) FILTER (WHERE sale_date_converted IS NOT NULL)
+         - arg_min_null(sale_price, (sale_date_converted, unique_id)) FILTER (WHERE sale_date_converted IS NOT NULL)
+           AS price_change
+FROM c GROUP BY parcel_id"""
