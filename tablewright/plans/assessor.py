@@ -279,3 +279,218 @@ def approx_price_quartiles_by_district(spark: SparkSession, data_dir: str, accur
     return rows.groupBy("district").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "district", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3")).orderBy("district")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the
+# queries above return; the tests compare each query with its statement.
+_NUMBER = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _number_sql(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN try_cast(trim({text}) AS DOUBLE) END"
+
+
+RAW_COLUMNS_SQL = ("property_id, prop_type, address, district, nbhd, style, extwall, stories, year_built, rooms, "
+                   "finished_sqft, units, bdrms, fbath, hbath, lotsize, sale_date, sale_price")
+
+NON_EMPTY_SQL = f"""SELECT * FROM assessor_sales WHERE coalesce({', '.join(
+    f'CAST({c.strip()} AS VARCHAR)' for c in RAW_COLUMNS_SQL.split(','))}) IS NOT NULL"""
+
+PARSED_SQL = f"""
+SELECT property_id, prop_type, address, {_number_sql('district')} AS district, {_number_sql('nbhd')} AS nbhd,
+       style, extwall, stories, year_built, rooms,
+       {_number_sql("replace(finished_sqft, ',', '')")} AS finished_sqft_num, units, bdrms, fbath, hbath,
+       {_number_sql("replace(lotsize, ',', '')")} AS lot_size, CAST(sale_date AS DATE) AS sale_day,
+       {_number_sql("replace(trim(sale_price, '$'), ',', '')")} AS sale_price_num
+FROM ({NON_EMPTY_SQL})"""
+
+
+def _fix_sql(key: str, column: str, actions: str = "'set'") -> str:
+    return (f"(SELECT {key} AS k, arg_max_null(new_value, fix_id) AS v FROM assessor_overrides "
+            f"WHERE action IN ({actions}) AND target_column = '{column}' AND {key} IS NOT NULL GROUP BY 1)")
+
+
+def _apply_fixes_sql(source: str, key: str, row_key: str, columns: list[str]) -> str:
+    joins, sets = [], []
+    for i, c in enumerate(columns):
+        joins.append(f"LEFT JOIN {_fix_sql(key, c)} f{i} ON s.{row_key} = f{i}.k")
+        sets.append(f"CASE WHEN f{i}.k IS NOT NULL THEN f{i}.v ELSE s.{c} END AS {c}")
+    return (f"SELECT s.* REPLACE ({', '.join(sets)}) FROM ({source}) s " + " ".join(joins))
+
+
+VACANT_SQL = f"""
+WITH p AS ({_apply_fixes_sql(PARSED_SQL, 'match_address', 'address', OVERRIDABLE)}),
+     v AS (SELECT DISTINCT property_id FROM p WHERE style IS NULL AND extwall IS NULL AND property_id IS NOT NULL)
+SELECT p.* REPLACE (
+    CASE WHEN v.property_id IS NOT NULL THEN 'vacant lot' ELSE p.style END AS style,
+    CASE WHEN v.property_id IS NOT NULL THEN 'none' ELSE p.extwall END AS extwall,
+    CASE WHEN v.property_id IS NOT NULL THEN 0 ELSE p.rooms END AS rooms,
+    CASE WHEN v.property_id IS NOT NULL THEN 0.0 ELSE p.finished_sqft_num END AS finished_sqft_num,
+    CASE WHEN v.property_id IS NOT NULL THEN 0 ELSE p.bdrms END AS bdrms,
+    CASE WHEN v.property_id IS NOT NULL THEN 0.0 ELSE p.stories END AS stories)
+FROM p LEFT JOIN v ON p.property_id = v.property_id"""
+
+WALLS_SQL = f"""
+SELECT * REPLACE (CASE WHEN prop_type = 'Condominium' THEN 'Condominium'
+                       WHEN prop_type IN ('Commercial', 'Lg Apartment') AND extwall IS NULL THEN 'Brick'
+                       WHEN prop_type = 'Residential' AND extwall IS NULL THEN 'Aluminum/Vinyl'
+                       ELSE extwall END AS extwall)
+FROM ({VACANT_SQL})"""
+
+BY_ID_SQL = f"""
+SELECT * FROM ({_apply_fixes_sql(WALLS_SQL, 'match_property_id', 'property_id', OVERRIDABLE)})
+WHERE property_id IS NULL OR property_id NOT IN (
+    SELECT match_property_id FROM assessor_overrides WHERE action = 'drop' AND match_property_id IS NOT NULL)"""
+
+HOME_TABLE_SQL = f"""
+SELECT {', '.join(c if c != 'hbath' else 'CASE WHEN hbath = 10 THEN 1 ELSE hbath END AS hbath'
+                  for c in HOME_COLUMNS)}
+FROM ({BY_ID_SQL})
+WHERE prop_type IN ('Residential', 'Condominium') AND (style IS NULL OR style NOT IN ('OBY', 'vacant lot'))
+  AND rooms IS NOT NULL AND rooms <> 0 AND bdrms IS NOT NULL"""
+
+DROP_EMPTY_ROWS_SQL = NON_EMPTY_SQL
+
+ASSESSOR_NUMERIC_PARSE_SQL = f"""
+SELECT property_id, {_number_sql('district')} AS district, {_number_sql('nbhd')} AS nbhd,
+       {_number_sql("replace(finished_sqft, ',', '')")} AS finished_sqft_num,
+       {_number_sql("replace(lotsize, ',', '')")} AS lot_size,
+       {_number_sql("replace(trim(sale_price, '$'), ',', '')")} AS sale_price_num
+FROM assessor_sales"""
+
+ASSESSOR_SALE_DATE_PARSE_SQL = "SELECT property_id, sale_date, CAST(sale_date AS DATE) AS sale_day FROM assessor_sales"
+
+ASSESSOR_OVERRIDE_APPLY_SQL = f"""
+WITH a AS ({_apply_fixes_sql(PARSED_SQL, 'match_address', 'address', OVERRIDABLE)}),
+     b AS ({_apply_fixes_sql('SELECT * FROM a', 'match_property_id', 'property_id', OVERRIDABLE)})
+SELECT property_id, address, nbhd, district, stories FROM b
+WHERE property_id IS NULL OR property_id NOT IN (
+    SELECT match_property_id FROM assessor_overrides WHERE action = 'drop' AND match_property_id IS NOT NULL)"""
+
+VACANT_LOT_DEFAULTS_SQL = VACANT_SQL.replace(
+    _apply_fixes_sql(PARSED_SQL, 'match_address', 'address', OVERRIDABLE), PARSED_SQL).replace(
+    "SELECT p.* REPLACE", "SELECT property_id, style, extwall, rooms, finished_sqft_num, bdrms, stories FROM (SELECT p.* REPLACE"
+) + ")"
+
+EXTWALL_FILL_BY_TYPE_SQL = "SELECT property_id, prop_type, extwall FROM (" + WALLS_SQL.replace(
+    _apply_fixes_sql(PARSED_SQL, 'match_address', 'address', OVERRIDABLE), PARSED_SQL) + ")"
+
+FILL_BY_TYPE_MODE_SQL = f"""
+WITH r AS ({NON_EMPTY_SQL}),
+     m AS (SELECT prop_type, extwall AS mode_wall FROM (
+             SELECT prop_type, extwall, row_number() OVER (PARTITION BY prop_type ORDER BY count(*) DESC,
+                                                                  extwall COLLATE "binary") AS rn
+             FROM r WHERE extwall IS NOT NULL GROUP BY prop_type, extwall) WHERE rn = 1)
+SELECT r.property_id, r.prop_type, coalesce(r.extwall, m.mode_wall) AS extwall
+FROM r LEFT JOIN m ON r.prop_type = m.prop_type"""
+
+HOME_SUBSET_SQL = f"SELECT property_id, prop_type, style, rooms, bdrms, hbath FROM ({HOME_TABLE_SQL})"
+
+ASSESSOR_CLEANING_JOB_SQL = HOME_TABLE_SQL
+
+SALES_PREVIEW_SQL = f"""
+SELECT * FROM assessor_sales ORDER BY {', '.join(c.strip() + ' NULLS LAST' for c in RAW_COLUMNS_SQL.split(','))}
+LIMIT 5"""
+
+MEAN_PRICE_BY_DISTRICT_SQL = f"""
+SELECT district, avg(sale_price_num) AS mean_price FROM ({HOME_TABLE_SQL}) WHERE district IS NOT NULL
+GROUP BY district ORDER BY district"""
+
+SALES_COUNT_BY_DISTRICT_SQL = f"""
+SELECT district, count(sale_price_num) AS n_sales FROM ({HOME_TABLE_SQL}) WHERE district IS NOT NULL
+GROUP BY district ORDER BY district"""
+
+MONTHLY_SALES_COUNTS_SQL = f"""
+WITH h AS (SELECT * FROM ({HOME_TABLE_SQL}) WHERE sale_day IS NOT NULL),
+     spine AS (SELECT CAST(unnest(generate_series(min(date_trunc('month', sale_day)),
+                                                  max(date_trunc('month', sale_day)), INTERVAL 1 MONTH)) AS DATE)
+                   AS month_start FROM h),
+     c AS (SELECT CAST(date_trunc('month', sale_day) AS DATE) AS month_start, count(property_id) AS n FROM h
+           GROUP BY 1)
+SELECT spine.month_start, CAST(coalesce(c.n, 0) AS BIGINT) AS n_sales FROM spine LEFT JOIN c USING (month_start)
+ORDER BY 1"""
+
+MONTHLY_SALES_SHARE_SQL = f"""
+WITH m AS ({MONTHLY_SALES_COUNTS_SQL}),
+     s AS (SELECT *, n_sales * 100.0 / sum(n_sales) OVER () AS share_pct FROM m)
+SELECT month_start,
+       ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'June', 'July', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'][month(month_start)]
+           AS month_label,
+       n_sales, CAST(share_pct AS DOUBLE) AS share_pct,
+       CAST(CAST(round(share_pct) AS BIGINT) AS VARCHAR) || '%' AS pct_label
+FROM s ORDER BY 1"""
+
+PRICE_CORRELATION_MATRIX_SQL = f"""
+WITH h AS ({HOME_TABLE_SQL}),
+     pairs AS (SELECT a.c AS col_a, b.c AS col_b FROM (SELECT unnest({CORRELATION_COLUMNS!r}) AS c) a,
+                                                     (SELECT unnest({CORRELATION_COLUMNS!r}) AS c) b),
+     long AS (SELECT rn, unnest({CORRELATION_COLUMNS!r}) AS c,
+                     unnest([{', '.join(f'CAST({c} AS DOUBLE)' for c in CORRELATION_COLUMNS)}]) AS v
+              FROM (SELECT row_number() OVER () AS rn, * FROM h)),
+     joined AS (SELECT x.c AS col_a, y.c AS col_b, x.v AS a, y.v AS b
+                FROM long x JOIN long y ON x.rn = y.rn WHERE x.v IS NOT NULL AND y.v IS NOT NULL)
+SELECT p.col_a, p.col_b,
+       CASE WHEN count(j.a) >= 2 AND var_pop(j.a) > 0 AND var_pop(j.b) > 0
+            THEN CASE WHEN p.col_a = p.col_b THEN 1.0 ELSE least(1.0, abs(corr(j.a, j.b))) END END AS abs_corr
+FROM pairs p LEFT JOIN joined j ON p.col_a = j.col_a AND p.col_b = j.col_b
+GROUP BY p.col_a, p.col_b"""
+
+PRICE_REGRESSION_EACH_SQL = f"""
+WITH h AS ({HOME_TABLE_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, regr_count(sale_price_num, {f}) AS n,
+       CASE WHEN regr_count(sale_price_num, {f}) >= 2 AND regr_sxx(sale_price_num, {f}) > 0
+            THEN regr_slope(sale_price_num, {f}) END AS slope,
+       CASE WHEN regr_count(sale_price_num, {f}) >= 2 AND regr_sxx(sale_price_num, {f}) > 0
+            THEN regr_intercept(sale_price_num, {f}) END AS intercept,
+       CASE WHEN regr_count(sale_price_num, {f}) >= 2 AND regr_sxx(sale_price_num, {f}) > 0
+            AND regr_syy(sale_price_num, {f}) > 0 THEN regr_r2(sale_price_num, {f}) END AS r2
+FROM h""" for f in REGRESSION_FEATURES)
+
+PRICE_REGRESSION_BAND_SQL = f"""
+WITH h AS ({HOME_TABLE_SQL}),
+     s AS (""" + "\n UNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, regr_count(sale_price_num, {f}) AS n, regr_sxx(sale_price_num, {f}) AS sxx,
+           regr_syy(sale_price_num, {f}) AS syy, regr_sxy(sale_price_num, {f}) AS sxy FROM h"""
+    for f in REGRESSION_FEATURES) + """),
+     e AS (SELECT feature, n, sxy / sxx AS slope,
+                  sqrt(greatest(0, syy - sxy / sxx * sxy) / (n - 2) / sxx) AS se
+           FROM s WHERE n >= 3 AND sxx > 0)
+SELECT s.feature, s.n, e.slope, e.se AS slope_se, e.slope - 1.96 * e.se AS ci_low, e.slope + 1.96 * e.se AS ci_high
+FROM s LEFT JOIN e USING (feature)"""
+
+PRICE_BOX_BY_STYLE_SQL = f"""
+WITH h AS (SELECT style, sale_price_num AS v FROM ({HOME_TABLE_SQL}) WHERE sale_price_num IS NOT NULL),
+     q AS (SELECT style, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+                  quantile_cont(v, 0.75) AS q3 FROM h GROUP BY style)
+SELECT q.style, q.n, q.q1, q.median, q.q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN h ON q.style IS NOT DISTINCT FROM h.style
+GROUP BY q.style, q.n, q.q1, q.median, q.q3"""
+
+TOP_PRICED_SALES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sale_price_num DESC, property_id NULLS LAST, sale_day NULLS LAST) AS INTEGER)
+           AS rank, property_id, address, style, sale_day, sale_price_num
+FROM ({HOME_TABLE_SQL}) WHERE sale_price_num IS NOT NULL
+ORDER BY sale_price_num DESC, property_id NULLS LAST, sale_day NULLS LAST LIMIT 15"""
+
+PRICE_HISTOGRAM_BY_DISTRICT_SQL = f"""
+WITH h AS (SELECT district, sale_price_num AS v FROM ({HOME_TABLE_SQL})
+           WHERE sale_price_num IS NOT NULL AND district IN (1,2,3,4,5,6,7,8,9,10,11,12,13,14,15)),
+     s AS (SELECT district, count(*) AS n, min(v) AS lo, max(v) AS hi,
+                  quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM h GROUP BY district),
+     w AS (SELECT *, (hi - lo) / (log2(n) + 1) AS sturges, 2 * iqr / pow(n, 1.0 / 3) AS fd FROM s),
+     b AS (SELECT *, CASE WHEN hi > lo THEN greatest(1, CAST(ceil((hi - lo) /
+                     CASE WHEN fd > 0 THEN least(sturges, fd) ELSE sturges END) AS INTEGER)) ELSE 1 END AS bins
+           FROM w),
+     spine AS (SELECT district, lo, hi, bins, unnest(range(1, bins + 1)) AS bin FROM b),
+     edges AS (SELECT district, bin, bins,
+                      CASE WHEN bin - 1 >= bins THEN hi ELSE lo + (bin - 1) * ((hi - lo) / bins) END AS lower,
+                      CASE WHEN bin >= bins THEN hi ELSE lo + bin * ((hi - lo) / bins) END AS upper FROM spine)
+SELECT e.district, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+       count(h.v) AS n
+FROM edges e LEFT JOIN h ON h.district = e.district AND h.v >= e.lower
+     AND (h.v < e.upper OR (e.bin = e.bins AND h.v <= e.upper))
+GROUP BY e.district, e.bin, e.lower, e.upper"""

@@ -38,8 +38,7 @@ def _norm(v, digits):
         f = float(v)
         if f == int(f) and abs(f) < 2 ** 53:
             return int(f)
-        scale = max(1.0, abs(f))
-        return round(f / scale, digits) * scale if abs(f) >= 1 else round(f, digits)
+        return float(f"{f:.{digits}g}") if abs(f) >= 1e-9 else 0.0
     return v
 
 
