@@ -88,9 +88,8 @@ def age_band(edges: list[float] | None) -> tuple:
     band = F.lit(1)
     for e in edges[1:-1]:
         band = band + (age > F.lit(e)).cast("int")
-    band = F.when(age.isNotNull(), band)
     label = F.element_at(F.array(*[F.lit(s) for s in band_labels(edges)]), band)
-    return band, label
+    return F.when(age.isNotNull(), band), F.when(age.isNotNull(), label)
 
 
 def age_band_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,3 +207,85 @@ def with_folds(df: DataFrame, k: int = FOLDS, shuffle: bool = False, seed: int =
 def stratified_folds(spark: SparkSession, data_dir: str, shuffle: bool = False) -> DataFrame:
     train = read_table(spark, data_dir, "passenger_train").select("passenger_id", LABEL)
     return with_folds(train, shuffle=shuffle).select("passenger_id", LABEL, "fold")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the
+# queries above return; the tests compare each query with its statement.
+PASSENGERS_SQL = """
+SELECT passenger_id, 'train' AS source, survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked
+FROM passenger_train
+UNION ALL
+SELECT passenger_id, 'test' AS source, NULL AS survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin,
+       embarked
+FROM passenger_test"""
+
+TITLE_SQL = r"nullif(regexp_extract(name, ' ([A-Za-z]+)\.', 1), '')"
+
+TITLE_GROUP_SQL = "CASE " + " ".join(
+    f"WHEN {TITLE_SQL} = '{title}' THEN '{group}'" for title, group in TITLE_GROUPS.items()) + " END"
+
+TITLE_EXTRACT_SQL = f"SELECT passenger_id, {TITLE_SQL} AS title FROM ({PASSENGERS_SQL})"
+
+TITLE_GROUP_MAP_SQL = f"SELECT passenger_id, {TITLE_SQL} AS title, {TITLE_GROUP_SQL} AS title_group FROM ({PASSENGERS_SQL})"
+
+AGE_EDGES_SQL = f"""SELECT min(age) AS lo, max(age) AS hi, (max(age) - min(age)) / 5 AS step FROM ({PASSENGERS_SQL})"""
+
+AGE_BAND_SQL = """CASE WHEN age IS NOT NULL THEN 1 + CAST(age > 1 * step + lo AS INTEGER)
+    + CAST(age > 2 * step + lo AS INTEGER) + CAST(age > 3 * step + lo AS INTEGER)
+    + CAST(age > 4 * step + lo AS INTEGER) END"""
+
+FEATURE_TABLE_SQL = f"""
+SELECT passenger_id, source, CAST(survived AS INTEGER) AS survived, pclass, sex, embarked, age, fare,
+       {TITLE_GROUP_SQL} AS title_group, sibsp + parch + 1 AS family_size,
+       CAST(sibsp + parch + 1 = 1 AS INTEGER) AS is_alone, {AGE_BAND_SQL} AS age_band,
+       CAST(cabin IS NOT NULL AS INTEGER) AS cabin_bool, fare / (sibsp + parch + 1) AS fare_per_person,
+       age * pclass AS age_class
+FROM ({PASSENGERS_SQL}), ({AGE_EDGES_SQL})"""
+
+AGE_BAND_BINS_SQL = f"""
+SELECT passenger_id, age, {AGE_BAND_SQL} AS age_band FROM ({PASSENGERS_SQL}), ({AGE_EDGES_SQL})"""
+
+MEDIAN_IMPUTE_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+     m AS (SELECT {', '.join(f'median({c}) AS m_{c}' for c in NUMERIC_FEATURES)} FROM f WHERE source = 'train')
+SELECT passenger_id, {', '.join(f'coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}' for c in NUMERIC_FEATURES)}
+FROM f, m"""
+
+NUMERIC_STANDARDIZE_SQL = f"""
+WITH i AS (SELECT i.*, f.source FROM ({MEDIAN_IMPUTE_SQL}) i JOIN ({FEATURE_TABLE_SQL}) f USING (passenger_id)),
+     s AS (SELECT {', '.join(f'avg({c}) AS a_{c}, stddev_pop({c}) AS s_{c}' for c in NUMERIC_FEATURES)}
+           FROM i WHERE source = 'train')
+SELECT passenger_id, {', '.join(
+    f'CASE WHEN s_{c} > 0 THEN ({c} - a_{c}) / s_{c} ELSE {c} - a_{c} END AS {c}' for c in NUMERIC_FEATURES)}
+FROM i, s"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+     long AS (SELECT feature, value FROM (
+        SELECT {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in CATEGORICAL_FEATURES)} FROM f WHERE source = 'train')
+        UNPIVOT (value FOR feature IN ({', '.join(CATEGORICAL_FEATURES)})))
+SELECT feature, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2"""
+
+MODE_IMPUTE_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+     c AS ({CATEGORY_COUNTS_SQL}),
+     m AS (SELECT feature, value FROM (SELECT *, row_number() OVER (PARTITION BY feature
+                                        ORDER BY n DESC, value COLLATE "binary") AS rn FROM c) WHERE rn = 1)
+SELECT passenger_id, {', '.join(
+    f"coalesce(CAST({c} AS VARCHAR), (SELECT value FROM m WHERE feature = '{c}')) AS {c}"
+    for c in CATEGORICAL_FEATURES)}
+FROM f"""
+
+CATEGORICAL_ONE_HOT_SQL = f"""
+WITH i AS ({MODE_IMPUTE_SQL}),
+     long AS (SELECT passenger_id, feature, value FROM i
+              UNPIVOT (value FOR feature IN ({', '.join(CATEGORICAL_FEATURES)}))),
+     cats AS (SELECT DISTINCT feature, value AS category FROM ({CATEGORY_COUNTS_SQL}))
+SELECT l.passenger_id, c.feature, c.category, c.feature || '_' || c.category AS column_name,
+       CAST(l.value = c.category AS INTEGER) AS indicator
+FROM long l JOIN cats c ON l.feature = c.feature"""
+
+STRATIFIED_FOLDS_SQL = """
+SELECT passenger_id, survived,
+       CAST((row_number() OVER (PARTITION BY survived ORDER BY passenger_id) - 1) % 5 AS INTEGER) AS fold
+FROM passenger_train"""
