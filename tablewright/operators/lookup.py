@@ -42,23 +42,23 @@ def apply_overrides(df: DataFrame, overrides: DataFrame, columns: list[str], add
         rules = overrides.filter(F.col("match_address").isNotNull() & (F.col("action") == "set"))
         lookup = broadcast_if_small(_rule_columns(rules, "match_address", columns, with_drop=False))
         out = out.join(lookup, F.col(address_col) == F.col("_key_match_address"), "left")
+        out = out.withColumnsRenamed({f"_set_{c}": f"_addr_{c}" for c in columns})
         for c in columns:
-            out = out.withColumnRenamed(f"_set_{c}", f"_addr_{c}")
             hits[c].append(F.col(f"_addr_{c}"))
     if by_id:
         actions = ["set", "drop"] if drops else ["set"]
         rules = overrides.filter(F.col("match_property_id").isNotNull() & F.col("action").isin(actions))
         lookup = broadcast_if_small(_rule_columns(rules, "match_property_id", columns, with_drop=drops))
         out = out.join(lookup, F.col(id_col) == F.col("_key_match_property_id"), "left")
+        out = out.withColumnsRenamed({f"_set_{c}": f"_id_{c}" for c in columns})
         for c in columns:
-            out = out.withColumnRenamed(f"_set_{c}", f"_id_{c}")
             hits[c].append(F.col(f"_id_{c}"))
         if drops:
             out = out.filter(F.col("_drop").isNull() | ~F.col("_drop"))
+    fixed = {}
     for c in columns:
         if not hits[c]:
             continue
         winner = hits[c][0] if len(hits[c]) == 1 else F.greatest(*hits[c])
-        out = out.withColumn(c, F.when(winner.isNotNull(), winner["value"].cast(df.schema[c].dataType))
-                             .otherwise(F.col(c)))
-    return out.select(*df.columns)
+        fixed[c] = F.when(winner.isNotNull(), winner["value"].cast(df.schema[c].dataType)).otherwise(F.col(c))
+    return out.select(*[fixed.get(c, F.col(c)).alias(c) for c in df.columns])

@@ -1,8 +1,8 @@
 """Distribution, correlation and regression summaries as single-pass aggregates.
 
 Correlations and regressions are computed from co-moment aggregates (``regr_sxx``, ``regr_syy``,
-``regr_sxy``, ``regr_count``) in one ``agg`` over all column pairs, so the table is scanned once and
-partial aggregates combine on the map side. Ratios go through ``try_divide`` so constant columns give
+``regr_sxy``, ``regr_count``) grouped by column pair, so the table is scanned once and partial
+aggregates combine on the map side. Ratios go through ``try_divide`` so constant columns give
 NULL instead of failing under ANSI mode.
 """
 
@@ -16,59 +16,65 @@ def _rows(items: list[Column]) -> Column:
     return F.inline(F.array(*items))
 
 
+def _pair_moments(df: DataFrame, pairs: list[tuple[Column, Column]], extra: bool = False) -> DataFrame:
+    """Co-moments of each (x, y) pair over rows where both are non-null, one row per pair index ``p``.
+
+    Each input row is turned into one (p, x, y) row per pair and grouped on ``p``: a handful of
+    aggregates over a few groups, so partial aggregation on the map side leaves one row per pair per
+    task and the generated code stays small however many pairs there are.
+    """
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("p"), x.cast("double").alias("x"), y.cast("double").alias("y"))
+        for p, (x, y) in enumerate(pairs)])))
+    aggs = [F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")]
+    if extra:
+        aggs += [F.regr_avgx("y", "x").alias("ax"), F.regr_avgy("y", "x").alias("ay")]
+    return long.groupBy("p").agg(*aggs)
+
+
+def _pick(values: list, index: Column) -> Column:
+    """``values[index]`` for a 0-based index column."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+
+
 def abs_correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """|Pearson r| for every ordered pair of ``columns`` over rows where both are non-null.
 
     NULL when fewer than two such rows or either side is constant there; the diagonal is 1 where
-    defined. Returns (col_a, col_b, abs_corr), len(columns)^2 rows.
+    defined. Returns (col_a, col_b, abs_corr), len(columns)^2 rows. Only the pairs a <= b are
+    aggregated; the mirror half is copied from them.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            tag = f"{i}_{columns.index(b)}"
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n_{tag}"), F.regr_sxx(y, x).alias(f"sxx_{tag}"),
-                     F.regr_syy(y, x).alias(f"syy_{tag}"), F.regr_sxy(y, x).alias(f"sxy_{tag}")]
-            pairs.append((a, b, tag))
-    sums = df.agg(*aggs)
-    items = []
-    for a, b, tag in pairs:
-        n, sxx, syy, sxy = (F.col(f"{p}_{tag}") for p in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.least(F.lit(1.0), F.abs(F.try_divide(sxy, F.sqrt(sxx * syy))))
-        value = F.when(defined, F.lit(1.0) if a == b else r)
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.alias("abs_corr")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("abs_corr")))
-    return sums.select(_rows(items))
+    index = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    sums = _pair_moments(df, [(F.col(columns[i]), F.col(columns[j])) for i, j in index])
+    first, second = _pick([i for i, _ in index], F.col("p")), _pick([j for _, j in index], F.col("p"))
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
+    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+    r = F.least(F.lit(1.0), F.abs(F.try_divide(sxy, F.sqrt(sxx * syy))))
+    value = F.when(defined, F.when(first == second, F.lit(1.0)).otherwise(r))
+    both = F.when(first == second, F.array(F.struct(first.alias("a"), second.alias("b")))).otherwise(
+        F.array(F.struct(first.alias("a"), second.alias("b")), F.struct(second.alias("a"), first.alias("b"))))
+    return (sums.select(value.alias("abs_corr"), F.explode(both).alias("ab"))
+            .select(_pick(columns, F.col("ab.a")).alias("col_a"), _pick(columns, F.col("ab.b")).alias("col_b"),
+                    "abs_corr"))
 
 
 def simple_regressions(df: DataFrame, target: str, features: list[str]) -> DataFrame:
     """Least-squares line ``target = intercept + slope * feature`` for each feature separately, with the
     standard error of the slope and its 95 % band. One row per feature."""
-    y = F.col(target).cast("double")
-    aggs = []
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-                 F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-                 F.regr_avgx(y, x).alias(f"ax{i}"), F.regr_avgy(y, x).alias(f"ay{i}")]
-    sums = df.agg(*aggs)
-    items = []
-    for i, f in enumerate(features):
-        n, sxx, syy, sxy, ax, ay = (F.col(f"{p}{i}") for p in ("n", "sxx", "syy", "sxy", "ax", "ay"))
-        fitted = (n >= 2) & (sxx > 0)
-        slope = F.when(fitted, sxy / sxx)
-        residual = F.greatest(F.lit(0.0), syy - slope * sxy)
-        se = F.when(fitted & (n >= 3), F.sqrt(residual / (n - 2) / sxx))
-        items.append(F.struct(
-            F.lit(f).alias("feature"), n.alias("n"), slope.alias("slope"),
-            F.when(fitted, ay - slope * ax).alias("intercept"),
-            F.when(fitted, F.try_divide(sxy * sxy, sxx * syy)).alias("r2"),
-            se.alias("slope_se"),
-            (slope - 1.96 * se).alias("ci_low"), (slope + 1.96 * se).alias("ci_high"),
-        ))
-    return sums.select(_rows(items))
+    sums = _pair_moments(df, [(F.col(f), F.col(target)) for f in features], extra=True)
+    n, sxx, syy, sxy, ax, ay = (F.col(c) for c in ("n", "sxx", "syy", "sxy", "ax", "ay"))
+    fitted = (n >= 2) & (sxx > 0)
+    slope = F.when(fitted, sxy / sxx)
+    residual = F.greatest(F.lit(0.0), syy - slope * sxy)
+    se = F.when(fitted & (n >= 3), F.sqrt(residual / (n - 2) / sxx))
+    return sums.select(
+        _pick(features, F.col("p")).alias("feature"), n.alias("n"), slope.alias("slope"),
+        F.when(fitted, ay - slope * ax).alias("intercept"),
+        F.when(fitted, F.try_divide(sxy * sxy, sxx * syy)).alias("r2"),
+        se.alias("slope_se"),
+        (slope - 1.96 * se).alias("ci_low"), (slope + 1.96 * se).alias("ci_high"),
+    )
 
 
 def auto_histogram(df: DataFrame, group: str, value: str) -> DataFrame:
