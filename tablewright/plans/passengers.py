@@ -127,6 +127,17 @@ def training_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col("source") == "train")
 
 
+def survival_rate_by_title_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled passengers, survivors and survival rate per title group and class: the table behind
+    the choice of title group and class as features. Rows without a label are not counted; a missing
+    title group is a group of its own. Partial counts combine on the map side, so a group holding most
+    passengers costs no more than any other."""
+    labelled = training_rows(feature_table(spark, data_dir)).filter(F.col(LABEL).isNotNull())
+    return labelled.groupBy("title_group", "pclass").agg(
+        F.count(F.lit(1)).alias("passengers"), F.sum(LABEL).alias("survivors"),
+        F.avg(LABEL).alias("survival_rate"))
+
+
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     features = feature_table(spark, data_dir)
     return features, fit_prep(training_rows(features), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
@@ -289,3 +300,8 @@ STRATIFIED_FOLDS_SQL = """
 SELECT passenger_id, survived,
        CAST((row_number() OVER (PARTITION BY survived ORDER BY passenger_id) - 1) % 5 AS INTEGER) AS fold
 FROM passenger_train"""
+
+SURVIVAL_RATE_BY_TITLE_GROUP_SQL = f"""
+SELECT title_group, pclass, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
+       avg(survived) AS survival_rate
+FROM ({FEATURE_TABLE_SQL}) WHERE source = 'train' AND survived IS NOT NULL GROUP BY title_group, pclass"""

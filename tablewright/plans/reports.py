@@ -270,6 +270,36 @@ def merge_reports(table: VersionedTable, batch: DataFrame, batch_id: str,
     return True
 
 
+def keyed_case_rows(raw: DataFrame) -> DataFrame:
+    """Case reports with a parsed day, reduced to the latest delivery per location code and day."""
+    prepared = prepare_case_reports(raw).filter(F.col("report_date").isNotNull())
+    return latest_per_key(prepared, REPORT_KEY, "loaded_at")
+
+
+def weekly_case_growth(keyed: DataFrame) -> DataFrame:
+    """Per country and reported day: new cases of the seven days ending that day, of the seven days
+    before those, and the percent change between the two weeks.
+
+    The windows are calendar ranges over the day number, so a missing report day narrows the sum
+    instead of pulling in an older day. Each window is partitioned by location code; after the keyed
+    upsert a code has at most one row per day, so no partition outgrows the number of days.
+    """
+    day = F.unix_date(F.col("report_date"))
+    by_code = Window.partitionBy("iso_code").orderBy(day)
+    week = F.sum("new_cases").over(by_code.rangeBetween(-6, 0))
+    before = F.sum("new_cases").over(by_code.rangeBetween(-13, -7))
+    return countries(keyed).select(
+        "iso_code", "location", "report_date", "new_cases",
+        week.alias("cases_7day"), before.alias("cases_prev_7day"),
+    ).withColumn("week_growth_pct", percent(F.col("cases_7day") - F.col("cases_prev_7day"),
+                                            F.col("cases_prev_7day")))
+
+
+def case_growth_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day new-case totals per country and day with their week-over-week growth."""
+    return weekly_case_growth(keyed_case_rows(read_table(spark, data_dir, "daily_cases")))
+
+
 def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all case reports into a fresh keyed table; a later delivery replaces an earlier one."""
     table = VersionedTable(spark, new_work_root(spark, "case_reports"))
@@ -383,3 +413,16 @@ SELECT iso_code, report_date, continent, rtrim(location) AS location, date, new_
 FROM (SELECT *, {REPORT_DATE_SQL} AS report_date FROM daily_doses)
 WHERE report_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY iso_code, report_date ORDER BY loaded_at DESC) = 1"""
+
+CASE_GROWTH_7DAY_SQL = f"""
+WITH k AS ({DAILY_REPORT_UPSERT_SQL}),
+w AS (
+  SELECT iso_code, location, report_date, new_cases,
+         CAST(sum(new_cases) OVER (PARTITION BY iso_code ORDER BY report_date
+              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS cases_7day,
+         CAST(sum(new_cases) OVER (PARTITION BY iso_code ORDER BY report_date
+              RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING) AS BIGINT) AS cases_prev_7day
+  FROM k WHERE continent IS NOT NULL)
+SELECT *, CASE WHEN cases_prev_7day <> 0
+               THEN (cases_7day - cases_prev_7day)::DOUBLE / cases_prev_7day::DOUBLE * 100 END AS week_growth_pct
+FROM w"""

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.dedupe import latest_per_key
-from tablewright.plans.reports import (REPORT_KEY, countries, merge_reports, prepare_case_reports,
+from tablewright.plans.reports import (REPORT_KEY, countries, keyed_case_rows, merge_reports, prepare_case_reports,
                                        prepare_dose_reports, rolling_vaccinations, with_vaccinated_percent)
 from tablewright.sources.tables import SCHEMAS
 from tablewright.sources.versioned import VersionedTable
@@ -96,8 +95,7 @@ def apply_dose_batch(table: VersionedTable, cases_keyed: DataFrame, batch: DataF
 
 def keyed_cases(raw_cases: DataFrame) -> DataFrame:
     """Case reports reduced to the latest delivery per location code and parsed day."""
-    prepared = prepare_case_reports(raw_cases).filter(F.col("report_date").isNotNull())
-    return latest_per_key(prepared, REPORT_KEY, "loaded_at")
+    return keyed_case_rows(raw_cases)
 
 
 def run_vaccination_stream(spark: SparkSession, raw_cases: DataFrame, source_dir: str, state_root: str,

@@ -15,6 +15,7 @@ CASES = [
     ("numeric_standardize", passengers.NUMERIC_STANDARDIZE_SQL),
     ("categorical_one_hot", passengers.CATEGORICAL_ONE_HOT_SQL),
     ("stratified_folds", passengers.STRATIFIED_FOLDS_SQL),
+    ("survival_rate_by_title_group", passengers.SURVIVAL_RATE_BY_TITLE_GROUP_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("mart_peak_infection_daily", reports.MART_PEAK_INFECTION_DAILY_SQL),
     ("daily_report_upsert", reports.DAILY_REPORT_UPSERT_SQL),
     ("dose_report_upsert", reports.DOSE_REPORT_UPSERT_SQL),
+    ("case_growth_7day", reports.CASE_GROWTH_7DAY_SQL),
 ]
 
 
