@@ -207,7 +207,11 @@ DASHBOARD_EXTRACTS = {
 
 def write_dashboard_extracts(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Write the four extracts under ``out_root``, each replacing its previous version atomically, as
-    parquet and as a CSV folder with header. Returns one row per extract with its row count."""
+    parquet and as a CSV folder with header. Returns one row per extract with its row count.
+
+    Each extract ends in an aggregate and a sort, so coalescing it to one file (what a reporting tool
+    expects, rows in sorted order) narrows only the final sorted stage; the scans and the partial
+    aggregates before the shuffle stay fully parallel."""
     counts = []
     for name, build in DASHBOARD_EXTRACTS.items():
         table = VersionedTable(spark, f"{out_root}/{name}")
