@@ -8,9 +8,11 @@ NULL keys group together exactly as SQL GROUP BY does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.ranking import rank_within_group
+
 
 def _pick(df: DataFrame, keys: list[str], order_col: str, use_max: bool) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c != order_col]
@@ -31,6 +33,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 
 
 def numbered_repeats(df: DataFrame, keys: list[str], order_col: str, num_col: str = "row_num") -> DataFrame:
-    """Rows that repeat an earlier row of the same group, numbered 2, 3, ... by ``order_col``."""
-    numbered = df.withColumn(num_col, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)))
-    return numbered.filter(F.col(num_col) > 1)
+    """Rows that repeat an earlier row of the same group, numbered 2, 3, ... by ``order_col``.
+
+    Numbering goes through :func:`rank_within_group`, so a group holding a large share of all rows is
+    numbered by many tasks rather than sorted whole in one."""
+    return rank_within_group(df, keys, [order_col], num_col).filter(F.col(num_col) > 1)
