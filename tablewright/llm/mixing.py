@@ -53,7 +53,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE)
 def domain_shares(chunk: Chunk, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of words of each text, and its share in each domain; texts without words belong to all alike."""
     slots, row, words = word_slots(chunk)
-    evidence = np.column_stack([np.bincount(row, chance[slots], len(words)) for chance in chances])
+    evidence = np.column_stack([np.bincount(row, chance[slots], len(words)) for chance in chances]).astype(float)
     evidence *= (np.minimum(words, EVIDENCE) / np.maximum(words, 1))[:, None]
     shares = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     return words, shares / shares.sum(axis=1, keepdims=True)

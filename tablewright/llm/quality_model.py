@@ -87,21 +87,24 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-total))
 
 
-def _split(slope: np.ndarray, weight: np.ndarray) -> tuple[float, int]:
-    """Gain and place of the best cut of a row of bins."""
-    left, heavy = np.cumsum(slope)[:-1], np.cumsum(weight)[:-1]
-    gain = left**2 / (heavy + 1) + (slope.sum() - left) ** 2 / (weight.sum() - heavy + 1)
-    best = int(gain.argmax())
-    return float(gain[best]), best + 1
+def _gains(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What each cut of the last axis gains."""
+    left, heavy = np.cumsum(slope, axis=-1), np.cumsum(weight, axis=-1)
+    right, light = left[..., -1:] - left, heavy[..., -1:] - heavy
+    return (left**2 / (heavy + 1) + right**2 / (light + 1))[..., :-1]
 
 
 def _tree(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A tree of two levels as a table: bins, or rows and then columns of a pair's bins, are cut where it helps most."""
     table = np.zeros(slope.shape)
-    _, cut = _split(*(x if x.ndim == 1 else x.sum(axis=1) for x in (slope, weight)))
+    if slope.ndim == 1:
+        cut = int(_gains(slope, weight).argmax()) + 1
+    else:  # the cut of rows that leaves the best cuts of columns on both its sides
+        s, w = np.cumsum(slope, axis=0), np.cumsum(weight, axis=0)
+        cut = int((_gains(s[:-1], w[:-1]).max(axis=-1) + _gains(s[-1] - s[:-1], w[-1] - w[:-1]).max(axis=-1)).argmax()) + 1
     for half in (slice(0, cut), slice(cut, None)):
         s, w = (x[half] if x.ndim == 1 else x[half].sum(axis=0) for x in (slope, weight))
-        inner = _split(s, w)[1] if len(s) > 1 else len(s)
+        inner = int(_gains(s, w).argmax()) + 1 if len(s) > 1 else len(s)
         for part in (slice(0, inner), slice(inner, None)):
             value = s[part].sum() / (w[part].sum() + 1)
             if slope.ndim == 1:
