@@ -3,22 +3,33 @@
 A byte-level BPE tokenizer first splits a text into pre-tokens and then merges each of them on its own,
 so a text has as many tokens as its pre-tokens together. Natural text repeats its pre-tokens: the merges
 run once for each distinct one, and a join carries the counts to the documents.
+
+A row for each document and pre-token would be larger than the texts. So some megabytes of documents make a
+block, whose rows are packed: the distinct pre-tokens, dealt to buckets by a checksum, and for each document
+how often it has which of them. A bucket holds all equal pre-tokens of the corpus.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.llm.arrays import text_chunks
 from tablewright.llm.storage import stored
 
+BLOCK_BYTES = 8 << 20
 #: The byte-level split pattern that the tokenizer files use.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,44 +52,75 @@ def pre_token_counts(text: str, specials: regex.Pattern | None, find=regex.compi
     return counts
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers from 0 on; small ones take little space."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def count_tokens(documents: DataFrame, definition: str, limit: int = 512, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Return id, n_bytes, n_tokens and over_limit (n_tokens > ``limit``) of every row.
 
-    ``definition`` is the JSON of a byte-level BPE tokenizer. Null and empty texts have 0 tokens. Rows that
-    repeat an id and text are alike in all counts and each keep their row; extra columns are ignored.
+    ``definition`` is the JSON of a byte-level BPE tokenizer. Null and empty texts have 0 tokens. Repeated
+    rows each keep their row; extra columns are ignored.
     """
     special = [t.content for t in load_tokenizer(definition).get_added_tokens_decoder().values()]
     pattern = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = rows.withColumn("text_code", F.xxhash64("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = regex.compile(pattern) if pattern else None
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.slice(first, 256)
-                codes, tokens, counts = [], [], []
-                for code, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    found = pre_token_counts(text, specials)
-                    codes += [code] * len(found)
-                    tokens += found.keys()
-                    counts += found.values()
-                yield pa.record_batch([pa.array(codes, pa.int64()), pa.array(tokens, pa.string()), pa.array(counts, pa.int32())], ["text_code", "pre_token", "n"])
+        for number, chunk in enumerate(text_chunks(batches, size=BLOCK_BYTES)):
+            block = (TaskContext.get().partitionId() << 32) + number
+            found = [pre_token_counts(chunk.text(i).decode(), specials) for i in range(len(chunk.rows))]
+            dealt: dict[int, list[str]] = {}
+            for token in set().union(*found):
+                dealt.setdefault(zlib.crc32(token.encode()) % buckets, []).append(token)
+            names = sorted(dealt)
+            place = {token: i for i, token in enumerate(token for b in names for token in dealt[b])}
+            keys = np.concatenate([np.fromiter(map(place.__getitem__, c), np.int64, len(c)) + i * len(place) for i, c in enumerate(found)])
+            counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in found])
+            order = np.argsort(keys)
+            ids = pa.ListArray.from_arrays(pa.array([0, len(chunk.rows)], pa.int32()), chunk.rows.column(0))
+            packed = [np.diff(chunk.offsets), np.diff(keys[order], prepend=0), counts[order]]
+            none = [None] * len(names)
+            yield pa.record_batch(
+                [pa.array([block] * (1 + len(names))), pa.array([None, *names], pa.int32()), pa.array([None, *(zstandard.compress(json.dumps(dealt[b], ensure_ascii=False).encode()) for b in names)], pa.binary()),
+                 pa.concat_arrays([ids, pa.nulls(len(names), ids.type)]), *(pa.array([pack(x), *none], pa.binary()) for x in packed)],
+                ["block", "bucket", "pre_tokens", "ids", "sizes", "places", "counts"],
+            )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
+        tokenizer, known = load_tokenizer(definition), {}
+        for batch in batches:
+            found = []
+            for packed in batch.column(2).to_pylist():
+                tokens = json.loads(zstandard.decompress(packed))
+                new = [t for t in tokens if t not in known]
+                known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                found.append(pack(np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["block", "bucket", "pieces"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.record_batch([batch.column(0), pa.array([len(x) for x in found], pa.int32())], ["pre_token", "pieces"])
-
-    shares = stored(rows.select("text_code", "text").mapInArrow(frequencies, "text_code long, pre_token string, n int"), "pre-tokens")
-    sizes = shares.select("pre_token").distinct().mapInArrow(pieces, "pre_token string, pieces int")
-    # repeated texts bring repeated frequencies, so each text's sum is divided by its number of copies
-    totals = shares.join(sizes, "pre_token").groupBy("text_code").agg(F.sum(F.col("n").cast("long") * F.col("pieces")).alias("total"))
-    copies = rows.groupBy("text_code").agg(F.count(F.lit(1)).alias("copies"))
-    counted = totals.join(copies, "text_code").select("text_code", (F.col("total") / F.col("copies")).cast("long").alias("n_tokens"))
-    lengths = rows.select("id", "text_code", F.octet_length("text").cast("long").alias("n_bytes"))
-    tokens = F.coalesce("n_tokens", F.lit(0)).cast("long")
-    return lengths.join(counted, "text_code", "left").select(
-        F.col("id").alias(id_column), "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit")
-    )
+            for i in range(len(batch)):
+                ids, *packed, found = (batch.column(k)[i] for k in range(5))
+                sizes, places, counts = (unpack(x.as_py()) for x in packed)
+                each = np.concatenate([unpack(x["pieces"]) for x in found.as_py() or []] or [np.zeros(0, np.int64)])
+                text, place = np.divmod(np.cumsum(places), max(1, len(each)))
+                tokens = np.bincount(text, each[place] * counts, len(sizes)).astype(np.int64)
+                yield pa.record_batch([ids.values, pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)], [id_column, "n_bytes", "n_tokens", "over_limit"])
+
+    stated = f"block long, bucket int, pre_tokens binary, ids array<{kind}>, sizes binary, places binary, counts binary"
+    shares = stored(rows.mapInArrow(frequencies, stated), "pre-tokens")
+    dealt = shares.where("bucket is not null").select("block", "bucket", "pre_tokens").repartition("bucket")
+    # a block has as many rows here as there are buckets, at most
+    sizes = dealt.mapInArrow(pieces, "block long, bucket int, pieces binary").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "pieces"))).alias("pieces"))
+    blocks = shares.where("bucket is null").join(sizes, "block", "left").select("ids", "sizes", "places", "counts", "pieces")
+    return blocks.mapInArrow(total, f"{id_column} {kind}, n_bytes long, n_tokens long, over_limit boolean")
