@@ -5,8 +5,9 @@ first symbols have the smallest code. Equal windows have equal anchors wherever
 
 1. a window can only repeat if the symbols at its anchor do (few anchors survive this);
 2. if a whole block repeats, so do all its windows;
-3. only where blocks with the same anchor differ are their windows compared one by one, each distinct
-   block once.
+3. only where blocks with the same anchor differ are they cut into parts of some windows each, at fixed
+   distances from the anchor, and parts are judged like blocks: by what all their windows share, then as a
+   whole, and window by window where that differs. Each distinct block and part is cut once.
 
 Every step counts or takes a minimum per key, which Spark does before it shuffles, or joins on a key.
 A passage that stands in a third of all documents is therefore never gathered in one task.
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import BYTE_CODES, NOT_SPACE, Chunk, RunCodes, text_chunks, word_codes, word_spans
 from tablewright.llm.storage import stored
 
-BLOCKS = "doc_id long, text_code long, start int, windows int, head long, next long, block long"
+PLACE = ["doc_id", "text_code", "start", "windows", "anchor"]
+BLOCKS = "doc_id long, text_code long, start int, windows int, anchor int, head long, next long, code long"
+PARTS = "doc_id long, text_code long, start int, windows int, anchor int, head long, code long, unit long, offset int, mark long"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,11 @@ class WindowKind:
         """How many places of a window can be its anchor."""
         return self.length - 2 * self.step + 1
 
+    @property
+    def part(self) -> int:
+        """How many windows a part of a block has, at most."""
+        return max(2, self.reach // 10)
+
 
 def symbols(chunk: Chunk, kind: WindowKind) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the symbols of a chunk, and where each text's symbols begin."""
@@ -74,9 +82,9 @@ def cut_blocks(codes: np.ndarray, bounds: np.ndarray, kind: WindowKind) -> dict[
     first, anchor, text = starts[new], anchors[new], text[new]
     middle = anchor + kind.step
     return {
-        "text": text, "start": first - bounds[text], "windows": count,
+        "text": text, "start": first - bounds[text], "windows": count, "anchor": anchor - first,
         "head": runs.of(anchor, middle), "next": runs.of(middle, middle + kind.step),
-        "block": runs.of(first, first + count - 1 + kind.length),
+        "code": runs.of(first, first + count - 1 + kind.length),
     }
 
 
@@ -88,84 +96,101 @@ def text_blocks(documents: DataFrame, kind: WindowKind) -> DataFrame:
             if found := cut_blocks(*symbols(chunk, kind), kind):
                 rows = chunk.rows.select(["doc_id", "text_code"]).take(pa.array(found["text"]))
                 yield pa.record_batch(
-                    [*rows.columns, *(pa.array(found[k].astype(np.int32)) for k in ("start", "windows")), *(pa.array(found[k].view(np.int64)) for k in ("head", "next", "block"))],
-                    ["doc_id", "text_code", "start", "windows", "head", "next", "block"],
+                    [*rows.columns, *(pa.array(found[k].astype(np.int32)) for k in PLACE[2:]), *(pa.array(found[k].view(np.int64)) for k in ("head", "next", "code"))],
+                    [*PLACE, "head", "next", "code"],
                 )
 
     return documents.select("doc_id", "text_code", "text").mapInArrow(cut, BLOCKS)
 
 
-def windows_of(requests: DataFrame, documents: DataFrame, kind: WindowKind) -> DataFrame:
-    """One row for each window of the requested blocks (doc_id, text_code, start, windows, block, mark)."""
-    wanted = requests.groupBy("doc_id", "text_code").agg(F.collect_list(F.struct("start", "windows", "block", "mark")).alias("wanted"))
-    # Repeated rows of a document give the same windows of the same blocks again, which changes nothing below.
-    texts = documents.join(wanted, documents.doc_id.eqNullSafe(wanted.doc_id) & (documents.text_code == wanted.text_code)).select("text", "wanted")
+def cut_parts(units: DataFrame, documents: DataFrame, kind: WindowKind, size: int) -> DataFrame:
+    """Cut blocks or parts (``PLACE``, code, mark) into parts of up to ``size`` windows.
+
+    ``head`` is the code of what all windows of a part share, ``code`` that of the whole part, and ``offset``
+    tells where in its ``unit`` the part begins.
+    """
+    wanted = units.groupBy("doc_id", "text_code").agg(F.collect_list(F.struct("start", "windows", "anchor", "code", "mark")).alias("wanted"))
+    # Repeated rows of a document would give the same parts again.
+    same = documents.doc_id.eqNullSafe(wanted.doc_id) & (documents.text_code == wanted.text_code)
+    texts = documents.join(wanted, same).select(wanted.doc_id, wanted.text_code, "text", "wanted")
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             codes, bounds = symbols(chunk, kind)
-            lists = chunk.rows.column(1)
-            asked = lists.flatten()
+            runs, lists = RunCodes(codes), chunk.rows.column(3)
             row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-            start, count, block, mark = (asked.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-            each = np.repeat(np.arange(len(start)), count)
-            place = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-            at = bounds[row][each] + start[each] + place
-            window = RunCodes(codes).of(at, at + kind.length).view(np.int64)
+            start, count, anchor, unit, mark = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
+            last, first = anchor // size, (anchor - count + 1) // size  # parts are numbered by their distance before the anchor
+            number = last - first + 1
+            each = np.repeat(np.arange(len(start)), number)
+            part = last[each] - (np.arange(len(each)) - np.repeat(np.cumsum(number) - number, number))
+            before, width = anchor[each], count[each]
+            low, high = np.maximum(0, before - (part + 1) * size + 1), np.minimum(width - 1, before - part * size)
+            at = bounds[row[each]] + start[each]
+            whole = runs.of(at + low, at + high + kind.length)
+            common = runs.of(at + before - part * size, at + before - (part + 1) * size + 1 + kind.length)
+            ids = chunk.rows.select(["doc_id", "text_code"])
             for i in range(0, len(each), 100_000):
-                part = slice(i, i + 100_000)
+                cut = slice(i, i + 100_000)
+                numbers = (start[each] + low, high - low + 1, before - low)
                 yield pa.record_batch(
-                    [pa.array(window[part]), pa.array(block[each[part]]), pa.array(place[part].astype(np.int16)), pa.array(mark[each[part]])],
-                    ["window", "block", "place", "mark"],
+                    [*ids.take(pa.array(row[each[cut]])).columns, *(pa.array(x[cut].astype(np.int32)) for x in numbers), *(pa.array(x[cut].view(np.int64)) for x in (common, whole)),
+                     pa.array(unit[each[cut]]), pa.array(low[cut].astype(np.int32)), pa.array(mark[each[cut]])],
+                    [*PLACE, "head", "code", "unit", "offset", "mark"],
                 )
 
-    return texts.mapInArrow(expand, "window long, block long, place short, mark long")
+    return texts.mapInArrow(cut, PARTS)
+
+
+def distinct_units(rows: DataFrame, mark: Column) -> DataFrame:
+    """Each distinct block or part once: head, code, mark, the number of rows, and a place where it stands."""
+    return rows.groupBy("head", "code").agg(mark.alias("mark"), F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in PLACE])
+
+
+def shared_runs(units: DataFrame, documents: DataFrame, kind: WindowKind, sizes: Sequence[int], merge: Callable[[str], Column]) -> DataFrame:
+    """Runs of windows that distinct ``units`` have in common: unit, offset, windows and their merged mark."""
+    differing = units.groupBy("head").agg(F.count(F.lit(1)).alias("units")).where("units > 1").select("head")
+    parts = stored(cut_parts(units.join(differing, "head", "left_semi"), documents, kind, sizes[0]), "parts")
+    kinds = distinct_units(parts, merge("mark"))
+    if len(sizes) > 1:
+        kinds = stored(kinds, "distinct-parts")
+    shared = kinds.where("n > 1").select("head", "code", F.col("mark").alias("merged"))
+    runs = parts.join(shared, ["head", "code"]).select("unit", "offset", "windows", F.col("merged").alias("mark"))
+    if len(sizes) > 1:
+        inner = shared_runs(kinds, documents, kind, sizes[1:], merge).withColumnsRenamed({"unit": "code", "offset": "further"})
+        within = parts.select("unit", "offset", "code").join(inner, "code")
+        runs = runs.union(within.select("unit", (F.col("offset") + F.col("further")).alias("offset"), "windows", "mark"))
+    return runs
 
 
 def repeated_starts(
     documents: DataFrame, blocks: DataFrame, kind: WindowKind, *, mark: Column, merge: Callable[[str], Column], repeats: Callable[[Column], Column]
 ) -> DataFrame:
-    """Where the repeated windows of each document start: (doc_id, text_code, found), a list of (start, windows, places).
+    """Where the repeated windows of each document start: (doc_id, text_code, found), a list of (start, windows).
 
     ``blocks`` are those whose anchors repeat. ``mark`` sums up the rows of a block, ``merge`` the marks of
-    equal windows, and ``repeats`` tells from a mark (and doc_id) if a window counts as repeated there. In
-    ``found``, null places stand for all windows of the block.
+    equal windows, and ``repeats`` tells from a mark (and doc_id) if a window counts as repeated there.
     """
-    kinds = stored(
-        blocks.groupBy("head", "block").agg(mark.alias("mark"), F.min(F.struct("doc_id", "text_code", "start", "windows")).alias("one")), "blocks"
-    )
-    differing = kinds.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head")
-    compared = kinds.join(differing, "head", "left_semi").select("one.*", "block", "mark")
-    windows = stored(windows_of(compared, documents, kind), "windows")
-    shared = (
-        windows.groupBy("window").agg(F.min("block").alias("a"), F.max("block").alias("b"), merge("mark").alias("merged"))
-        .where("a < b").select("window", "merged")
-    )
-    places = (
-        windows.join(shared, "window")
-        .groupBy("block").agg(F.collect_set(F.struct("place", "merged")).alias("places"))  # as many as a block has windows, at most
-    )
-    marked = blocks.join(kinds.select("block", "mark"), "block").join(places, "block", "left")
-    whole = repeats(F.col("mark"))
-    some = F.transform(F.filter("places", lambda x: repeats(x["merged"])), lambda x: x["place"])
-    found = marked.select("doc_id", "text_code", "start", "windows", F.when(~whole, F.coalesce(some, F.array().cast("array<short>"))).alias("places"))
+    kinds = stored(distinct_units(blocks, mark), "blocks")
+    runs = shared_runs(kinds, documents, kind, [kind.part, 1], merge)
+    listed = runs.groupBy("unit").agg(F.collect_set(F.struct("offset", "windows", "mark")).alias("runs"))  # no more than twice the block's windows
+    marked = blocks.join(kinds.select("code", "mark"), "code").join(listed.withColumnRenamed("unit", "code"), "code", "left")
+    run = lambda start, windows: F.struct(start.cast("int").alias("start"), windows.cast("int").alias("windows"))
+    some = F.transform(F.filter("runs", lambda x: repeats(x["mark"])), lambda x: run(F.col("start") + x["offset"], x["windows"]))
+    found = F.when(repeats(F.col("mark")), F.array(run(F.col("start"), F.col("windows")))).otherwise(some)
     return (
-        found.where(F.col("places").isNull() | (F.size("places") > 0))
-        .groupBy("doc_id", "text_code").agg(F.collect_set(F.struct("start", "windows", "places")).alias("found"))
+        marked.select("doc_id", "text_code", found.alias("found")).where(F.size("found") > 0)
+        .groupBy("doc_id", "text_code").agg(F.flatten(F.collect_set("found")).alias("found"))
     )
 
 
-def covered(found: pa.Scalar | None, size: int, length: int) -> np.ndarray:
+def covered(found: pa.Scalar, size: int, length: int) -> np.ndarray:
     """Which of a text's ``size`` symbols the windows of ``found`` cover."""
     edges = np.zeros(size + 1, np.int64)
-    for item in (found.as_py() or []) if found is not None else []:
-        if item["places"] is None:
-            edges[item["start"]] += 1
-            edges[item["start"] + item["windows"] - 1 + length] -= 1
-        else:
-            starts = item["start"] + np.array(item["places"], np.int64)
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + length, -1)
+    if found.is_valid:
+        start, windows = (found.values.field(i).to_numpy() for i in range(2))
+        np.add.at(edges, start, 1)
+        np.add.at(edges, start + windows - 1 + length, -1)
     return np.cumsum(edges[:-1]) > 0
 
 

@@ -48,7 +48,7 @@ def remove_copied_passages(documents: DataFrame, length: int = 50, *, id_column:
             factors, kept = [], []
             for i, where in enumerate(chunk.rows.column(2)):
                 first, last = bounds[i], bounds[i + 1]
-                copied = covered(where, last - first, length) if where.is_valid else np.zeros(last - first, bool)
+                copied = covered(where, last - first, length)
                 factors.append([{"start": a, "end": b} for a, b in zip(*runs_of(copied), strict=True)])
                 data, base = chunk.text(i), chunk.offsets[i]
                 own = np.flatnonzero(~copied) + first
