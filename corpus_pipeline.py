@@ -6,7 +6,7 @@ the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import benchmark_passages
@@ -18,7 +18,10 @@ from tablewright.llm.storage import stored
 from tablewright.llm.suffix_dedup import remove_repeated_bytes
 from tablewright.sources.tables import table_path
 
-TEXT_CODE = F.xxhash64(F.coalesce("text", F.lit("")))
+
+def text_code() -> Column:
+    """Tells rows apart that have an id in common, as the operators do."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep one document of each group of near duplicates, that with the smallest id; of repeated rows, one."""
     groups = near_duplicate_groups(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("doc_id").agg(F.min("text_code").alias("kept_code"))
-    rows = docs.withColumn("kept_code", TEXT_CODE)
+    rows = docs.withColumn("kept_code", text_code())
     same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["kept_code"] == kept["kept_code"])
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_code"]).select(docs.columns)
 
@@ -48,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents that hold a passage of the benchmark."""
     leaks = benchmark_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
     found = stored(leaks.select(F.col("doc_id").alias("leak_id"), "text_code").distinct(), "leaks")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leak_id"]) & (TEXT_CODE == found["text_code"]), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["leak_id"]) & (text_code() == found["text_code"]), "left_anti")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        edges = stored(small.select("a", "m").union(small.select("b", "m").where("b <> m")).toDF("a", "b").distinct(), "links")
+        edges = stored(small.select("a", "m").union(small.select("b", "m").where("b <> m")).toDF("a", "b").distinct(), "links", replaces=edges)
         state = edges.select(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return edges.toDF("node", "root")

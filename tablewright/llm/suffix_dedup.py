@@ -26,9 +26,10 @@ def double_prefixes(suffixes: DataFrame) -> DataFrame:
 
     ``head`` is the rank by the first bytes and ``next`` that of as many bytes behind them.
     """
+    before = None
     for pair in (["head"], ["head", "next"]):
         shared = suffixes.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        suffixes = stored(suffixes.join(shared, pair), "suffixes")
+        before = suffixes = stored(suffixes.join(shared, pair), "suffixes", replaces=before)
     return suffixes.withColumn("head", F.xxhash64("head", "next")).drop("next")
 
 
@@ -48,7 +49,7 @@ def remove_repeated_bytes(
     rows = with_text_code(documents, id_column, text_column, carry)
     found = repeated_starts(
         rows, double_prefixes(text_blocks(rows, kind)), kind,
-        mark=F.count(F.lit(1)), merge=lambda mark: F.lit(2).cast("long"), repeats=lambda mark: mark > 1,
+        mark=F.count(F.lit(1)), merge=F.sum, repeats=lambda mark: mark > 1,
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +59,7 @@ def remove_repeated_bytes(
                 sizes, spans, kept = [], [], []
                 for text, where in zip(part.column(1), part.column(2), strict=True):
                     data = text.as_buffer().to_pybytes()
-                    starts, ends = runs_of(covered(where, len(data), length)) if where.is_valid else ((), ())
+                    starts, ends = runs_of(covered(where, len(data), length))
                     sizes.append(len(data))
                     spans.append([{"start": s, "end": e} for s, e in zip(starts, ends, strict=True)])
                     rest = b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True))
