@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.dedupe import latest_per_key
 from tablewright.plans.reports import (REPORT_KEY, countries, keyed_case_rows, merge_reports, prepare_case_reports,
                                        prepare_dose_reports, rolling_vaccinations, with_vaccinated_percent)
 from tablewright.sources.tables import SCHEMAS
@@ -72,49 +73,55 @@ def _location_key(df: DataFrame) -> DataFrame:
     return df.select(F.rtrim(F.col("location")).alias("_location_key")).distinct()
 
 
-def _update_rolling(cases_keyed: DataFrame):
-    def build(written: dict, table: VersionedTable, batch: DataFrame) -> DataFrame:
-        touched = _location_key(batch)
-        keep = (lambda df: df.withColumn("_location_key", F.rtrim(F.col("location")))
-                .join(touched, "_location_key", "left_semi").drop("_location_key"))
-        fresh = with_vaccinated_percent(rolling_vaccinations(keep(cases_keyed), keep(written["data"])))
-        old = table.read("result")
-        if old is None:
-            return fresh
-        untouched = old.withColumn("_location_key", F.rtrim(F.col("location"))).join(
-            touched, "_location_key", "left_anti").drop("_location_key")
-        return untouched.unionByName(fresh)
-    return build
+def _refreshed(cases: DataFrame, doses: DataFrame, old: DataFrame | None, touched: DataFrame) -> DataFrame:
+    """The result table with the locations in ``touched`` computed anew."""
+    def rows(df: DataFrame, how: str) -> DataFrame:
+        keyed = df.withColumn("_location_key", F.rtrim(F.col("location")))
+        return keyed.join(touched, "_location_key", how).drop("_location_key")
 
+    fresh = with_vaccinated_percent(rolling_vaccinations(rows(cases, "left_semi"), rows(doses, "left_semi")))
+    return fresh if old is None else rows(old, "left_anti").unionByName(fresh)
 
-def apply_dose_batch(table: VersionedTable, cases_keyed: DataFrame, batch: DataFrame, batch_id: str) -> bool:
+
+def _update_rolling(written: dict, table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """Refresh the locations of a delivery and those that its rows had before."""
+    touched, before = _location_key(batch), table.read("data")
+    if before is not None:
+        touched = touched.union(_location_key(before.join(batch.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi"))).distinct()
+    return _refreshed(table.read("cases"), written["data"], table.read("result"), touched)
+
+
+def apply_dose_batch(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge raw dose rows into the keyed state and refresh running totals of touched locations."""
-    return merge_reports(table, prepare_dose_reports(batch), batch_id,
-                         derived={"result": _update_rolling(cases_keyed)})
+    return merge_reports(table, prepare_dose_reports(batch), batch_id, derived={"result": _update_rolling})
 
 
-def keyed_cases(raw_cases: DataFrame) -> DataFrame:
-    """Case reports reduced to the latest delivery per location code and parsed day."""
-    return keyed_case_rows(raw_cases)
+def merge_cases(table: VersionedTable, raw_cases: DataFrame) -> None:
+    """Merge case reports into the state; locations whose rows change get new running totals in the same commit."""
+    new, old, doses = keyed_case_rows(raw_cases), table.read("cases"), table.read("data")
+    merged = new if old is None else latest_per_key(old.unionByName(new), REPORT_KEY, "loaded_at")
+    if old is None or doses is None:
+        table.commit({"cases": merged})
+        return
+    changed = _location_key(merged.exceptAll(old).union(old.exceptAll(merged)))
+    if not changed.isEmpty():
+        table.commit({"cases": merged, "result": lambda written: _refreshed(written["cases"], doses, table.read("result"), changed)})
 
 
 def run_vaccination_stream(spark: SparkSession, raw_cases: DataFrame, source_dir: str, state_root: str,
                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> VersionedTable:
-    """Stream dose report files from ``source_dir`` against the case table; stop when caught up.
+    """Stream dose report files from ``source_dir`` against the case reports; stop when caught up.
 
-    The keyed case table is written once into the state folder and reused by every batch.
+    Each run first merges ``raw_cases`` into the state, so new case days count from then on.
     """
     table = VersionedTable(spark, state_root)
-    cases_table = VersionedTable(spark, f"{state_root}/cases")
-    if cases_table.read("data") is None:
-        cases_table.commit({"data": keyed_cases(raw_cases)})
-    cases_keyed = cases_table.read("data")
+    merge_cases(table, raw_cases)
     reader = spark.readStream.schema(SCHEMAS["daily_doses"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        apply_dose_batch(table, cases_keyed, batch, f"epoch-{epoch}")
+        apply_dose_batch(table, batch, f"epoch-{epoch}")
 
     query = (reader.parquet(source_dir).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
