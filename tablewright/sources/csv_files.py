@@ -9,12 +9,16 @@ quarantine folder rather than silently loaded with NULLs.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tablewright.sources.versioned import new_work_root
+
 CORRUPT = "_unparsed_row"
+#: Stands for NULL while parsing. It can't be empty, else empty text in quotes would read as NULL too.
+MISSING = "\x00missing"
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: StructType,
@@ -26,8 +30,11 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType,
     with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
     parsed = (spark.read.schema(with_corrupt).option("header", True).option("enforceSchema", False)
               .option("escape", '"').option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .option("multiLine", True).option("nullValue", MISSING).options(**KEEP_SPACES)
+              .option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+    root = new_work_root(spark, "parsed_csv")
+    parsed.write.parquet(root)  # Spark can't count bad rows without parsing all columns, so keep what it has parsed
+    parsed = spark.read.schema(with_corrupt).parquet(root)
     bad = parsed.filter(F.col(CORRUPT).isNotNull())
     n_bad = bad.count()
     if quarantine_path and n_bad:
@@ -38,4 +45,4 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType,
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with header in the layout :func:`read_csv_checked` expects."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
