@@ -1,18 +1,10 @@
-"""Small lookup tables: broadcast behind a size check, and hand-correction (override) tables."""
+"""Hand-correction (override) tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _rule_columns(rules: DataFrame, key: str, columns: list[str], with_drop: bool) -> DataFrame:
     """One row per match key: for each column the (fix_id, new_value) of its latest 'set' rule."""
     aggs = [
@@ -34,13 +26,13 @@ def apply_overrides(df: DataFrame, overrides: DataFrame, columns: list[str], add
     new_value). A 'set' rule writes new_value into target_column on every row whose address equals
     match_address exactly or whose id equals match_property_id; when several rules set one cell, the
     larger fix_id wins. A 'drop' rule removes every row of its id. Rules that match nothing do nothing.
-    The rule tables hold one row per distinct match key and are broadcast behind a size check.
+    The rule tables hold one row per distinct match key; Spark picks the join by their size.
     """
     out = df
     hits = {c: [] for c in columns}
     if by_address:
         rules = overrides.filter(F.col("match_address").isNotNull() & (F.col("action") == "set"))
-        lookup = broadcast_if_small(_rule_columns(rules, "match_address", columns, with_drop=False))
+        lookup = _rule_columns(rules, "match_address", columns, with_drop=False)
         out = out.join(lookup, F.col(address_col) == F.col("_key_match_address"), "left")
         out = out.withColumnsRenamed({f"_set_{c}": f"_addr_{c}" for c in columns})
         for c in columns:
@@ -48,7 +40,7 @@ def apply_overrides(df: DataFrame, overrides: DataFrame, columns: list[str], add
     if by_id:
         actions = ["set", "drop"] if drops else ["set"]
         rules = overrides.filter(F.col("match_property_id").isNotNull() & F.col("action").isin(actions))
-        lookup = broadcast_if_small(_rule_columns(rules, "match_property_id", columns, with_drop=drops))
+        lookup = _rule_columns(rules, "match_property_id", columns, with_drop=drops)
         out = out.join(lookup, F.col(id_col) == F.col("_key_match_property_id"), "left")
         out = out.withColumnsRenamed({f"_set_{c}": f"_id_{c}" for c in columns})
         for c in columns:

@@ -25,8 +25,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 10_000
-
 
 def numeric_medians(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
     row = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns]).first()
@@ -61,18 +59,14 @@ def category_counts(train: DataFrame, columns: list[str]) -> dict[str, list[tupl
     """Per column, its non-null training values as text with their row counts, sorted by value.
 
     One aggregate over all columns at once (unpivoted to (feature, value)); the result has one row
-    per distinct category and is checked against ``MAX_CATEGORIES`` before it is collected.
+    per distinct category, all of which become part of the fitted model.
     """
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), as_text(c).alias("value")) for c in columns])).alias("p")
     ).select("p.feature", "p.value").filter(F.col("value").isNotNull())
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    limit = MAX_CATEGORIES * len(columns)
-    rows = counts.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many categories for one-hot encoding")
     out: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-    for r in rows:
+    for r in counts.toLocalIterator():
         out[r["feature"]].append((r["value"], r["n"]))
     for c in columns:
         out[c].sort(key=lambda vc: vc[0].encode("utf-8"))
@@ -108,13 +102,19 @@ def feature_names(stats: dict) -> list[str]:
     return names
 
 
-def feature_exprs(stats: dict) -> list[Column]:
-    """The design-matrix entries in order: scaled numeric values, then one-hot indicators."""
-    exprs = [scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]) for n in stats["numeric"]]
+def feature_array(stats: dict) -> Column:
+    """The design-matrix entries in order: scaled numeric values, then one-hot indicators.
+
+    The categories of a column are one array, so the plan stays small however many there are.
+    """
+    parts = [F.array(*[scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]) for n in stats["numeric"]]).cast("array<double>")]
     for c in stats["categorical"]:
-        value = filled_category(c["name"], c["mode"])
-        exprs += [F.when(value == F.lit(v), 1.0).otherwise(0.0) for v in c["categories"]]
-    return exprs
+        place = F.coalesce(F.array_position(F.from_json(F.lit(json.dumps(c["categories"])), "array<string>"), filled_category(c["name"], c["mode"])), F.lit(0))
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
+        size = len(c["categories"])
+        if size:
+            parts.append(F.when(place > 0, F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(size) - place))).otherwise(zeros(F.lit(size))))
+    return F.concat(*parts)
 
 
 class _PrepParams(Params):
@@ -155,5 +155,4 @@ class FeaturePrepModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return json.loads(self.getOrDefault("stats"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        exprs = feature_exprs(self.fitted())
-        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(F.array(*exprs)))
+        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(feature_array(self.fitted())))

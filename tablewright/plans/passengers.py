@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import honorific, map_values
-from tablewright.operators.prep import (FeaturePrep, feature_names, filled_category, filled_numeric,
+from tablewright.operators.prep import (FeaturePrep, filled_category, filled_numeric,
                                         fit_prep, scaled)
 from tablewright.operators.ranking import rank_within_group
 from tablewright.sources.tables import read_table
@@ -188,10 +188,6 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "passenger_id", "source", "survived", vector_to_array("features").alias("features"))
 
 
-def design_feature_names(stats: dict) -> list[str]:
-    return feature_names(stats)
-
-
 def holdout_flag(seed: int = SEED, fraction: float = HOLDOUT_FRACTION):
     """True for hold-out rows: a seeded hash of the passenger id mapped to [0, 1) below ``fraction``."""
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("passenger_id")), F.lit(1_000_000)) / 1_000_000.0

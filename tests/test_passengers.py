@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators.prep import FeaturePrep
 from tablewright.plans import passengers
 from tests.oracle import assert_same, duck
 
@@ -80,3 +81,11 @@ def test_fold_sizes_balanced(spark, odd, shuffle):
         other = passengers.with_folds(passengers.read_table(spark, odd, "passenger_train")
                                       .select("passenger_id", "survived").repartition(3), shuffle=True)
         assert folds.exceptAll(other.select("passenger_id", "survived", "fold")).count() == 0
+
+
+def test_more_categories_than_fit_in_a_plan(spark):
+    """A column with tens of thousands of values is encoded like any other."""
+    rows = spark.range(70_000).selectExpr("double(id % 7) AS size", "concat('c', lpad(id, 6, '0')) AS kind")
+    model = FeaturePrep(numericCols=["size"], categoricalCols=["kind"]).fit(rows)
+    found = model.transform(rows.where("kind in ('c000000', 'c069999')")).orderBy("kind").collect()
+    assert [(len(r["features"]), int(r["features"].toArray()[1:].argmax())) for r in found] == [(70_001, 0), (70_001, 69_999)]
