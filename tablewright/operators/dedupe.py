@@ -37,4 +37,5 @@ def numbered_repeats(df: DataFrame, keys: list[str], order_col: str, num_col: st
 
     Numbering goes through :func:`rank_within_group`, so a group holding a large share of all rows is
     numbered by many tasks rather than sorted whole in one."""
-    return rank_within_group(df, keys, [order_col], num_col).filter(F.col(num_col) > 1)
+    numbered = rank_within_group(df, keys, [order_col], num_col).filter(F.col(num_col) > 1)
+    return numbered.withColumn(num_col, F.col(num_col).cast("int"))

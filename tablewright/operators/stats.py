@@ -167,3 +167,18 @@ def column_profile(df: DataFrame) -> DataFrame:
                       F.col("_total").alias("total"))
              for i, (c, t) in enumerate(df.dtypes)]
     return counts.select(_rows(items))
+
+
+def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group, the number of non-null values and their exact median (null without any).
+
+    Equal values are counted first and then added up in order. The sort behind that can spill, unlike an
+    aggregate that keeps all values of a group in memory.
+    """
+    counts = df.groupBy(group, value).agg(F.count(value).alias("_n"))
+    in_order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_first())
+    ranked = counts.select(group, value, "_n", F.sum("_n").over(in_order).alias("_upto"), F.sum("_n").over(Window.partitionBy(group)).alias("n"))
+    middle = lambda place: (F.col("_upto") - F.col("_n") < place) & (place <= F.col("_upto"))
+    low, high = F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)
+    return ranked.groupBy(group).agg(
+        F.max("n").alias("n"), ((F.max(F.when(middle(low), F.col(value))) + F.max(F.when(middle(high), F.col(value)))) / 2).alias("median"))

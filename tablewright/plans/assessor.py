@@ -18,7 +18,7 @@ from tablewright.functions.dates import strict_iso_date
 from tablewright.functions.numbers import money, to_number, without_commas
 from tablewright.operators.fill import fill_null_by_group_mode
 from tablewright.operators.lookup import apply_overrides
-from tablewright.operators.stats import (abs_correlation_matrix, auto_histogram, box_summary,
+from tablewright.operators.stats import (abs_correlation_matrix, auto_histogram, box_summary, exact_medians,
                                          column_profile as profile_columns, month_spine_counts,
                                          share_of_total, simple_regressions)
 from tablewright.sources.tables import read_table
@@ -263,6 +263,14 @@ def price_box_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
         "style", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
+def price_per_sqft_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median sale price per finished square foot of each neighbourhood, over priced homes of known size."""
+    homes = home_table(spark, data_dir).filter(F.col("nbhd").isNotNull())
+    ratio = F.when(F.col("finished_sqft_num") > 0, F.col("sale_price_num") / F.col("finished_sqft_num"))
+    medians = exact_medians(homes.select("nbhd", ratio.alias("ratio")), "nbhd", "ratio")
+    return medians.select("nbhd", F.col("n").alias("n_sales"), F.col("median").alias("median_price_per_sqft"))
+
+
 def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` highest-priced home sales, ties by smaller property id, then earlier sale day."""
     order = [F.col("sale_price_num").desc(), F.col("property_id").asc_nulls_last(),
@@ -494,3 +502,8 @@ SELECT e.district, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
 FROM edges e LEFT JOIN h ON h.district = e.district AND h.v >= e.lower
      AND (h.v < e.upper OR (e.bin = e.bins AND h.v <= e.upper))
 GROUP BY e.district, e.bin, e.lower, e.upper"""
+
+PRICE_PER_SQFT_BY_NEIGHBOURHOOD_SQL = f"""
+SELECT nbhd, count(r) AS n_sales, median(r) AS median_price_per_sqft
+FROM (SELECT nbhd, CASE WHEN finished_sqft_num > 0 THEN sale_price_num / finished_sqft_num END AS r FROM ({HOME_TABLE_SQL}))
+WHERE nbhd IS NOT NULL GROUP BY nbhd"""

@@ -15,6 +15,7 @@ from tablewright.functions.dates import long_date
 from tablewright.functions.text import after_last, before_first, between_last_two, recode_yes_no
 from tablewright.operators.dedupe import first_per_group, numbered_repeats
 from tablewright.operators.fill import fill_blank_from_sibling, sibling_value_counts
+from tablewright.operators.ranking import rank_within_group
 from tablewright.sources.tables import SCHEMAS, read_table
 from tablewright.sources.versioned import VersionedTable, new_work_root
 
@@ -175,6 +176,22 @@ def parcel_sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_history(clean_sales(sales(spark, data_dir)))
 
 
+def sale_price_change_by_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated sale of a parcel next to the sale before it, with the days between and the price change in percent.
+
+    Sales are numbered by many tasks and each is joined to its forerunner's number, so a parcel that holds a
+    large share of all sales isn't sorted in one task."""
+    dated = clean_sales(sales(spark, data_dir)).filter(F.col("sale_date_converted").isNotNull()).select(
+        "parcel_id", "unique_id", F.col("sale_date_converted").alias("sale_day"), "sale_price")
+    numbered = rank_within_group(dated, ["parcel_id"], ["sale_day", "unique_id"], "number")
+    before = numbered.select("parcel_id", (F.col("number") + 1).alias("number"),
+        F.col("unique_id").alias("previous_unique_id"), F.col("sale_day").alias("previous_sale_day"), F.col("sale_price").alias("previous_price"))
+    change = (F.col("sale_price") - F.col("previous_price")) / F.when(F.col("previous_price") != 0, F.col("previous_price")) * 100
+    return numbered.join(before, ["parcel_id", "number"]).select(
+        "parcel_id", "unique_id", "previous_unique_id", "previous_sale_day", "sale_day",
+        F.datediff("sale_day", "previous_sale_day").alias("days_between"), "previous_price", "sale_price", change.alias("price_change_pct"))
+
+
 def distinct_owner_estimate(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
     """Exact row count and a mergeable HLL sketch estimate of distinct non-null values per group.
 
@@ -287,3 +304,12 @@ SELECT parcel_id, count(*) AS n_sales, min(sale_date_converted) AS first_sale,
          - arg_min_null(sale_price, (sale_date_converted, unique_id)) FILTER (WHERE sale_date_converted IS NOT NULL)
            AS price_change
 FROM c GROUP BY parcel_id"""
+
+SALE_PRICE_CHANGE_BY_PARCEL_SQL = f"""
+SELECT parcel_id, unique_id, lag(unique_id) OVER w AS previous_unique_id, lag(sale_date_converted) OVER w AS previous_sale_day,
+       sale_date_converted AS sale_day, CAST(sale_date_converted - lag(sale_date_converted) OVER w AS INTEGER) AS days_between,
+       lag(sale_price) OVER w AS previous_price, sale_price,
+       CAST(sale_price - lag(sale_price) OVER w AS DOUBLE) / nullif(lag(sale_price) OVER w, 0) * 100 AS price_change_pct
+FROM ({HOUSING_CLEANING_JOB_SQL}) WHERE sale_date_converted IS NOT NULL
+WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date_converted, unique_id)
+QUALIFY lag(unique_id) OVER w IS NOT NULL"""

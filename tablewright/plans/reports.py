@@ -123,7 +123,10 @@ def daily_global_death_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_vaccinations(case_rows: DataFrame, dose_rows: DataFrame) -> DataFrame:
     """Case rows of countries joined to dose rows on location (trailing spaces ignored) and day, with the
-    running total of new vaccinations per location up to and including each day."""
+    running total of new vaccinations per location up to and including each day.
+
+    The running total goes over one row per location and day, so a location that holds most rows costs no
+    more than its days. A day counts each dose row once per case row it meets, as in the joined rows."""
     left = countries(case_rows).select(
         "continent", "location", "report_date", "population",
         F.rtrim(F.col("location")).alias("_location_key"),
@@ -131,12 +134,12 @@ def rolling_vaccinations(case_rows: DataFrame, dose_rows: DataFrame) -> DataFram
     right = dose_rows.select(
         F.rtrim(F.col("location")).alias("_location_key"), "report_date", "new_vaccinations"
     )
-    joined = left.join(right, ["_location_key", "report_date"])
+    day = ["_location_key", "report_date"]
+    met = left.groupBy(*day).agg(F.count(F.lit(1)).alias("_cases")).join(right.groupBy(*day).agg(F.sum("new_vaccinations").alias("_doses")), day)
     by_day = Window.partitionBy("_location_key").orderBy("report_date")
-    return joined.select(
-        "continent", "location", "report_date", "population", "new_vaccinations",
-        F.sum("new_vaccinations").over(by_day).alias("rolling_vaccination_count"),
-    )
+    totals = met.select(*day, F.sum(F.col("_cases") * F.col("_doses")).over(by_day).alias("rolling_vaccination_count"))
+    return left.join(right, day).join(totals, day).select(
+        "continent", "location", "report_date", "population", "new_vaccinations", "rolling_vaccination_count")
 
 
 def with_vaccinated_percent(df: DataFrame) -> DataFrame:
@@ -280,6 +283,12 @@ def keyed_case_rows(raw: DataFrame) -> DataFrame:
     return latest_per_key(prepared, REPORT_KEY, "loaded_at")
 
 
+def keyed_dose_rows(raw: DataFrame) -> DataFrame:
+    """Dose reports with a parsed day, reduced to the latest delivery per location code and day."""
+    prepared = prepare_dose_reports(raw).filter(F.col("report_date").isNotNull())
+    return latest_per_key(prepared, REPORT_KEY, "loaded_at")
+
+
 def weekly_case_growth(keyed: DataFrame) -> DataFrame:
     """Per country and reported day: new cases of the seven days ending that day, of the seven days
     before those, and the percent change between the two weeks.
@@ -304,6 +313,66 @@ def case_growth_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_case_growth(keyed_case_rows(read_table(spark, data_dir, "daily_cases")))
 
 
+def vaccination_vs_death_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, the vaccinated share of its population and the death percent of its cases, each on its
+    last day with figures. Countries without such a dose report keep their row."""
+    known = dashboard_rows(keyed_case_rows(read_table(spark, data_dir, "daily_cases"))).filter(
+        F.col("total_cases").isNotNull() & F.col("total_deaths").isNotNull())
+    last_cases = latest_per_key(known, ["iso_code"], "report_date")
+    given = keyed_dose_rows(read_table(spark, data_dir, "daily_doses")).filter(F.col("people_vaccinated").isNotNull())
+    last_doses = latest_per_key(given.select("iso_code", F.col("report_date").alias("dose_day"), "people_vaccinated"), ["iso_code"], "dose_day")
+    return last_cases.join(last_doses, "iso_code", "left").select(
+        "iso_code", "location", F.col("report_date").alias("case_day"), "dose_day",
+        percent(F.col("people_vaccinated"), F.col("population")).alias("percent_vaccinated"),
+        percent(F.col("total_deaths"), F.col("total_cases")).alias("death_percentage"))
+
+
+def vaccination_daily_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily doses of each location code without gaps, and their mean over seven days.
+
+    Days between two reported totals lie on the line between them. Windows go over a code's days, of which
+    the keyed reports have one row each."""
+    known = keyed_dose_rows(read_table(spark, data_dir, "daily_doses")).filter(F.col("total_vaccinations").isNotNull())
+    by_day = Window.partitionBy("iso_code").orderBy("report_date")
+    spans = known.select(
+        "iso_code", F.col("report_date").alias("from_day"), F.col("total_vaccinations").cast("double").alias("total"),
+        F.lead("report_date").over(by_day).alias("next_day"), F.lead("total_vaccinations").over(by_day).alias("next_total"))
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("from_day"))
+    days = spans.withColumn("report_date", F.explode(F.sequence("from_day", last)))
+    passed = F.datediff("report_date", "from_day")
+    slope = (F.col("next_total") - F.col("total")) / F.datediff("next_day", "from_day")
+    filled = days.select(
+        "iso_code", "report_date", F.when(passed == 0, F.col("total")).otherwise(F.col("total") + slope * passed).alias("total_filled"),
+        (passed == 0).alias("is_reported"))
+    daily = filled.withColumn("daily_doses", F.col("total_filled") - F.lag("total_filled").over(by_day))
+    return daily.withColumn("doses_7day_avg", F.avg("daily_doses").over(by_day.rowsBetween(-6, 0)))
+
+
+def case_report_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, revisions and contradictions in the case reports of each location code, for cases and deaths."""
+    raw = with_report_date(read_table(spark, data_dir, "daily_cases"))
+    codes = raw.groupBy("iso_code").agg(F.count_if(F.col("report_date").isNull()).alias("bad_date_rows"))
+    deliveries = raw.filter(F.col("report_date").isNotNull()).select(*REPORT_KEY, "loaded_at").distinct()
+    revised = deliveries.groupBy(*REPORT_KEY).agg((F.count(F.lit(1)) > 1).alias("revised")).groupBy("iso_code").agg(F.count_if("revised").alias("revised_days"))
+    measures = F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"total_{m}").alias("total"), F.col(f"new_{m}").alias("new")) for m in ("cases", "deaths")]))
+    days = keyed_case_rows(read_table(spark, data_dir, "daily_cases")).select(*REPORT_KEY, measures)
+    by_day = Window.partitionBy("iso_code", "measure").orderBy("report_date")  # one row for each day
+    day_before = F.when(F.lag("report_date").over(by_day) == F.date_sub("report_date", 1), F.lag("total").over(by_day))
+    judged = days.withColumns({
+        "falling": F.col("total") < F.last("total", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        "mismatched": F.col("total") - day_before != F.col("new"), "negative": F.col("new") < 0})
+    counted = judged.groupBy("iso_code", "measure").agg(
+        F.count(F.lit(1)).alias("reported_days"), F.min("report_date").alias("first_day"), F.max("report_date").alias("last_day"),
+        *[F.count_if(c).alias(f"{c}_days") for c in ("falling", "mismatched", "negative")])
+    every = codes.withColumn("measure", F.explode(F.array(F.lit("cases"), F.lit("deaths"))))
+    missing = F.datediff("last_day", "first_day") + 1 - F.col("reported_days")
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return every.join(revised, "iso_code", "left").join(counted, ["iso_code", "measure"], "left").select(
+        "iso_code", "measure", "bad_date_rows", number(F.col("reported_days")).alias("reported_days"), "first_day", "last_day",
+        number(missing).alias("missing_days"), *[number(F.col(f"{c}_days")).alias(f"{c}_days") for c in ("revised", "falling", "mismatched", "negative")])
+
+
 def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all case reports into a fresh keyed table; a later delivery replaces an earlier one."""
     table = VersionedTable(spark, new_work_root(spark, "case_reports"))
@@ -430,3 +499,47 @@ w AS (
 SELECT *, CASE WHEN cases_prev_7day <> 0
                THEN (cases_7day - cases_prev_7day)::DOUBLE / cases_prev_7day::DOUBLE * 100 END AS week_growth_pct
 FROM w"""
+
+VACCINATION_VS_DEATH_RATE_SQL = f"""
+WITH c AS (SELECT * FROM ({DAILY_REPORT_UPSERT_SQL}) WHERE {DASHBOARD_FILTER_SQL}
+           AND total_cases IS NOT NULL AND total_deaths IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY report_date DESC) = 1),
+     d AS (SELECT * FROM ({DOSE_REPORT_UPSERT_SQL}) WHERE people_vaccinated IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY iso_code ORDER BY report_date DESC) = 1)
+SELECT c.iso_code, c.location, c.report_date AS case_day, d.report_date AS dose_day,
+       CAST(people_vaccinated AS DOUBLE) / nullif(population, 0) * 100 AS percent_vaccinated,
+       CAST(total_deaths AS DOUBLE) / nullif(total_cases, 0) * 100 AS death_percentage
+FROM c LEFT JOIN d USING (iso_code)"""
+
+VACCINATION_DAILY_SMOOTHED_SQL = f"""
+WITH k AS (SELECT iso_code, report_date, total_vaccinations AS total FROM ({DOSE_REPORT_UPSERT_SQL}) WHERE total_vaccinations IS NOT NULL),
+     g AS (SELECT iso_code, CAST(unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY)) AS DATE) AS report_date
+           FROM k GROUP BY iso_code),
+     f AS (SELECT g.iso_code, g.report_date, a.report_date = g.report_date AS is_reported,
+                  CASE WHEN a.report_date = g.report_date THEN CAST(a.total AS DOUBLE)
+                       ELSE a.total + (b.total - a.total) / CAST(b.report_date - a.report_date AS DOUBLE) * (g.report_date - a.report_date) END AS total_filled
+           FROM g ASOF JOIN k a ON g.iso_code = a.iso_code AND g.report_date >= a.report_date
+                  ASOF JOIN k b ON g.iso_code = b.iso_code AND g.report_date <= b.report_date),
+     n AS (SELECT *, total_filled - lag(total_filled) OVER (PARTITION BY iso_code ORDER BY report_date) AS daily_doses FROM f)
+SELECT iso_code, report_date, total_filled, is_reported, daily_doses,
+       avg(daily_doses) OVER (PARTITION BY iso_code ORDER BY report_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS doses_7day_avg
+FROM n"""
+
+CASE_REPORT_AUDIT_JOB_SQL = f"""
+WITH r AS (SELECT iso_code, loaded_at, {REPORT_DATE_SQL} AS report_date FROM daily_cases),
+     b AS (SELECT iso_code, count(*) FILTER (report_date IS NULL) AS bad_date_rows FROM r GROUP BY iso_code),
+     v AS (SELECT iso_code, count(*) FILTER (n > 1) AS revised_days FROM (SELECT iso_code, report_date, count(DISTINCT loaded_at) AS n
+           FROM r WHERE report_date IS NOT NULL GROUP BY iso_code, report_date) GROUP BY iso_code),
+     k AS (SELECT * FROM ({DAILY_REPORT_UPSERT_SQL})),
+     m AS (SELECT iso_code, report_date, 'cases' AS measure, total_cases AS total, new_cases AS new FROM k
+           UNION ALL SELECT iso_code, report_date, 'deaths', total_deaths, new_deaths FROM k),
+     j AS (SELECT x.*, y.total AS before, last_value(x.total IGNORE NULLS) OVER (PARTITION BY x.iso_code, x.measure ORDER BY x.report_date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+           FROM m x LEFT JOIN m y ON x.iso_code = y.iso_code AND x.measure = y.measure AND y.report_date = x.report_date - 1),
+     s AS (SELECT iso_code, measure, count(*) AS reported_days, min(report_date) AS first_day, max(report_date) AS last_day,
+                  count(*) FILTER (total < earlier) AS falling_days, count(*) FILTER (total - before <> new) AS mismatched_days,
+                  count(*) FILTER (new < 0) AS negative_days FROM j GROUP BY iso_code, measure)
+SELECT b.iso_code, t.measure, bad_date_rows, coalesce(reported_days, 0) AS reported_days, first_day, last_day,
+       coalesce(last_day - first_day + 1 - reported_days, 0) AS missing_days, coalesce(revised_days, 0) AS revised_days,
+       coalesce(falling_days, 0) AS falling_days, coalesce(mismatched_days, 0) AS mismatched_days, coalesce(negative_days, 0) AS negative_days
+FROM b CROSS JOIN (VALUES ('cases'), ('deaths')) t(measure) LEFT JOIN v USING (iso_code) LEFT JOIN s ON s.iso_code = b.iso_code AND s.measure = t.measure"""

@@ -24,6 +24,7 @@ CASES = [
     ("price_regression_each", assessor.PRICE_REGRESSION_EACH_SQL),
     ("price_regression_band", assessor.PRICE_REGRESSION_BAND_SQL),
     ("price_box_by_style", assessor.PRICE_BOX_BY_STYLE_SQL),
+    ("price_per_sqft_by_neighbourhood", assessor.PRICE_PER_SQFT_BY_NEIGHBOURHOOD_SQL),
     ("top_priced_sales", assessor.TOP_PRICED_SALES_SQL),
     ("price_histogram_by_district", assessor.PRICE_HISTOGRAM_BY_DISTRICT_SQL),
 ]

@@ -20,6 +20,7 @@ CASES = [
     ("sale_dedupe", housing.SALE_DEDUPE_SQL),
     ("housing_cleaning_job", housing.HOUSING_CLEANING_JOB_SQL),
     ("parcel_sale_history", housing.PARCEL_SALE_HISTORY_SQL),
+    ("sale_price_change_by_parcel", housing.SALE_PRICE_CHANGE_BY_PARCEL_SQL),
 ]
 
 

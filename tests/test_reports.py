@@ -23,6 +23,9 @@ CASES = [
     ("daily_report_upsert", reports.DAILY_REPORT_UPSERT_SQL),
     ("dose_report_upsert", reports.DOSE_REPORT_UPSERT_SQL),
     ("case_growth_7day", reports.CASE_GROWTH_7DAY_SQL),
+    ("vaccination_vs_death_rate", reports.VACCINATION_VS_DEATH_RATE_SQL),
+    ("vaccination_daily_smoothed", reports.VACCINATION_DAILY_SMOOTHED_SQL),
+    ("case_report_audit_job", reports.CASE_REPORT_AUDIT_JOB_SQL),
 ]
 
 
