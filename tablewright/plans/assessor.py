@@ -11,6 +11,8 @@ quartiles) all read the home table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -271,6 +273,29 @@ def price_per_sqft_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataF
     return medians.select("nbhd", F.col("n").alias("n_sales"), F.col("median").alias("median_price_per_sqft"))
 
 
+def value_homes(spark: SparkSession, homes: DataFrame, out_root: str) -> DataFrame:
+    """Estimate the price of every home whose attributes are all known, by a least-squares fit to the priced ones.
+
+    Saves the fitted intercept and coefficients under ``out_root`` and writes the valuations beside them.
+    """
+    known = homes.dropna(subset=REGRESSION_FEATURES).select(
+        "property_id", "address", "sale_day", "sale_price_num", *[F.col(c).cast("double").alias(c) for c in REGRESSION_FEATURES])
+    known.write.parquet(f"{out_root}/homes")
+    known = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="attributes").transform(spark.read.parquet(f"{out_root}/homes"))
+    fit = LinearRegression(featuresCol="attributes", labelCol="sale_price_num", predictionCol="estimated_price")
+    model = fit.fit(known.filter(F.col("sale_price_num").isNotNull()))
+    model.write().save(f"{out_root}/model")
+    ratio = F.when(F.col("estimated_price") > 0, F.col("sale_price_num") / F.col("estimated_price"))
+    model.transform(known).select(
+        "property_id", "address", "sale_day", "sale_price_num", "estimated_price", ratio.alias("price_ratio")).write.parquet(f"{out_root}/valuations")
+    return spark.read.parquet(f"{out_root}/valuations")
+
+
+def home_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated market price of every home, and how its sale price compares with that."""
+    return value_homes(spark, home_table(spark, data_dir), new_work_root(spark, "home_valuation"))
+
+
 def top_priced_sales(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` highest-priced home sales, ties by smaller property id, then earlier sale day."""
     order = [F.col("sale_price_num").desc(), F.col("property_id").asc_nulls_last(),

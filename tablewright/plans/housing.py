@@ -8,6 +8,7 @@ removes sales entered twice. Every step is parcel-local or row-local, which is w
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,6 +193,39 @@ def sale_price_change_by_parcel(spark: SparkSession, data_dir: str) -> DataFrame
         F.datediff("sale_day", "previous_sale_day").alias("days_between"), "previous_price", "sale_price", change.alias("price_change_pct"))
 
 
+def price_index(resales: DataFrame) -> DataFrame:
+    """Yearly price index, 100 in the first year, from pairs of sales of one parcel.
+
+    ``resales`` has previous_sale_day, sale_day, previous_price and sale_price. The yearly levels fit the log
+    price ratios of all pairs with least squares. The pairs are summed up by their two years on the cluster;
+    only those sums, as many as pairs of calendar years, are solved here. A year that no chain of pairs links
+    to the first has no index.
+    """
+    priced = resales.filter((F.col("sale_price") > 0) & (F.col("previous_price") > 0))
+    sums = priced.groupBy(F.year("previous_sale_day").alias("before"), F.year("sale_day").alias("after")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("sale_price") / F.col("previous_price"))).alias("growth")).collect()
+    years = sorted({y for r in sums for y in (r["before"], r["after"])})
+    linked = set(years[:1])
+    while more := {y for r in sums for y in (r["before"], r["after"]) if {r["before"], r["after"]} & linked} - linked:
+        linked |= more
+    place = {y: i for i, y in enumerate(sorted(linked))}
+    weights, growth = np.zeros((len(place), len(place))), np.zeros(len(place))
+    for r in sums:
+        if r["before"] in linked and r["before"] != r["after"]:
+            a, b = place[r["before"]], place[r["after"]]
+            weights[[a, b], [a, b]] += r["n"]
+            weights[[a, b], [b, a]] -= r["n"]
+            growth[[a, b]] += [-r["growth"], r["growth"]]
+    levels = np.concatenate([[0.0], np.linalg.solve(weights[1:, 1:], growth[1:])]) if place else []
+    rows = [(y, float(100 * np.exp(levels[place[y]])) if y in place else None, sum(r["n"] for r in sums if r["after"] == y)) for y in years]
+    return resales.sparkSession.createDataFrame(rows, "sale_year int, price_index double, n_resales bigint")
+
+
+def repeat_sale_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly house price index from parcels sold more than once, so that the mix of homes sold doesn't matter."""
+    return price_index(sale_price_change_by_parcel(spark, data_dir))
+
+
 def distinct_owner_estimate(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
     """Exact row count and a mergeable HLL sketch estimate of distinct non-null values per group.
 

@@ -1,5 +1,6 @@
 """Assessor cleaning and price statistics against reference SQL, plus behaviour on bad text."""
 
+import numpy as np
 import pytest
 
 from tablewright.plans import assessor
@@ -35,3 +36,16 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(assessor, name)(spark, data_dir), duck(data_dir), sql, digits=7)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_home_valuation_is_the_least_squares_fit(spark, request, folder):
+    homes = assessor.home_table(spark, request.getfixturevalue(folder)).dropna(subset=assessor.REGRESSION_FEATURES).toPandas()
+    found = assessor.home_valuation_job(spark, request.getfixturevalue(folder)).toPandas()
+    assert len(found) == len(homes)
+    values = np.column_stack([np.ones(len(homes)), homes[assessor.REGRESSION_FEATURES].astype(float)])
+    priced = homes["sale_price_num"].notna().to_numpy()
+    solved = np.linalg.lstsq(values[priced], homes["sale_price_num"].astype(float)[priced], rcond=None)[0]
+    assert np.allclose(np.sort(values @ solved), np.sort(found["estimated_price"]), rtol=1e-5, atol=1)
+    sold = found[found["sale_price_num"].notna()]
+    assert sold["estimated_price"].mean() == pytest.approx(sold["sale_price_num"].mean())

@@ -68,3 +68,16 @@ def test_distinct_owner_estimate_is_close(spark, sf):
             assert r["approx_owners"] == r["exact"]
         else:
             assert abs(r["approx_owners"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_price_index_recovers_known_levels(spark):
+    """Made-up resales that follow given yearly levels exactly; one year has no link to the first."""
+    levels = {2013: 100, 2014: 110, 2016: 99, 2017: 130}
+    pairs = [(2013, 2014), (2014, 2016), (2013, 2017), (2016, 2017), (2014, 2014)]
+    rows = [(f"{a}-02-01", f"{b}-05-01", 5_000 * levels[a], 5_000 * levels[b]) for a, b in pairs] + [("2018-01-01", "2019-01-01", 7, 9), ("2013-01-01", "2014-01-01", 0, 5)]
+    resales = spark.createDataFrame(rows, "p string, s string, previous_price long, sale_price long").selectExpr(
+        "date(p) AS previous_sale_day", "date(s) AS sale_day", "previous_price", "sale_price")
+    found = {r["sale_year"]: (r["price_index"], r["n_resales"]) for r in housing.price_index(resales).collect()}
+    assert {y: i and round(i, 6) for y, (i, _) in found.items()} == {**levels, 2018: None, 2019: None}
+    assert {y: n for y, (_, n) in found.items()} == {2013: 0, 2014: 2, 2016: 1, 2017: 2, 2018: 0, 2019: 1}
+    assert housing.price_index(resales.limit(0)).count() == 0
