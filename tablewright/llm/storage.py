@@ -18,7 +18,7 @@ def stored(frame: DataFrame, name: str, *, replaces: DataFrame | None = None) ->
     a frame that this function has returned before and that nothing needs any more; its files are removed.
     """
     spark, path = frame.sparkSession, new_work_root(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     if replaces is not None and replaces in _FOLDERS:
         old = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(replaces))
         old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
