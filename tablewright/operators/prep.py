@@ -25,10 +25,15 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.stats import exact_medians
+
 
 def numeric_medians(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    row = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """The exact median of each column's non-null values."""
+    long = train.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])))
+    found = {r["feature"]: r["median"] for r in exact_medians(long, "feature", "value").collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def filled_numeric(column: str, median: float | None) -> Column:

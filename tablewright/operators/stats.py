@@ -77,36 +77,79 @@ def simple_regressions(df: DataFrame, target: str, features: list[str]) -> DataF
     )
 
 
+def _value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Rows per (group, value) as ``_g``, ``_v`` and ``_n``; ``_n`` is 0 for the null value.
+
+    Callers that need the values more than once build on this same plan, so Spark shuffles them once.
+    """
+    v = F.col(value).cast("double")
+    return df.groupBy(F.col(group).alias("_g"), v.alias("_v")).agg(F.count(v).alias("_n"))
+
+
+SLICES = 256  # slices of the value range for each factor e
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, fractions: list[float]) -> DataFrame:
+    """Per group (null a group of its own): ``n`` non-null values, their least ``lo``, their largest ``hi``
+    and their exact ``quantiles`` by linear interpolation (null entries without any value).
+
+    Equal values are counted first. The counts add up over slices of the value range, and only slices that
+    hold a wanted place are put in order, so no task holds or sorts all values of a large group.
+    """
+    v = F.col("_v")
+    place_in_range = F.floor(F.signum(v) * F.log1p(F.abs(v)) * SLICES)
+    counts = _value_counts(df, group, value).withColumn("_slice", F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(place_in_range))
+    whole = Window.partitionBy("_g")
+    upto = F.sum("_in").over(whole.orderBy(F.col("_slice").asc_nulls_first()))
+    slices = counts.groupBy("_g", "_slice").agg(F.sum("_n").alias("_in"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).select(
+        F.col("_g").alias("_h"), F.col("_slice").alias("_s"), (upto - F.col("_in")).alias("_before"), upto.alias("_end"),
+        F.sum("_in").over(whole).alias("n"), F.min("_lo").over(whole).alias("lo"), F.max("_hi").over(whole).alias("hi"))
+    places = [(F.col("n") - 1) * F.lit(float(f)) for f in fractions]
+    wanted = F.exists(F.array(*[end(p) for p in places for end in (F.floor, F.ceil)]),
+                      lambda at: (at >= F.col("_before")) & (at < F.col("_end")))
+    rows = slices.where(F.col("_s").isNull() | wanted).join(
+        counts, F.col("_h").eqNullSafe(F.col("_g")) & F.col("_s").eqNullSafe(F.col("_slice")))
+    ranked = rows.withColumn("_upto", F.col("_before") + F.sum("_n").over(Window.partitionBy("_g", "_slice").orderBy("_v")))
+
+    def value_at(at: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("_n") <= at) & (at < F.col("_upto")), v))
+
+    def quantile(place: Column) -> Column:
+        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+        between = (F.ceil(place) - place) * below + (place - F.floor(place)) * above
+        return F.when(below == above, below).otherwise(between)
+
+    found = ranked.groupBy("_g", "n", "lo", "hi").agg(F.array(*[quantile(p) for p in places]).alias("quantiles"))
+    return found.withColumnRenamed("_g", group)
+
+
+def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group, the number of non-null values and their exact median (null without any)."""
+    return exact_quantiles(df, group, value, [0.5]).select(group, "n", F.col("quantiles")[0].alias("median"))
+
+
 def auto_histogram(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, an equal-width histogram of ``value`` over [min, max] with an automatic bin count.
 
     Width is the smaller of Sturges (range / (log2 n + 1)) and Freedman-Diaconis
     (2 IQR / n^(1/3), quartiles by linear interpolation), Sturges when the IQR is 0. Bins are
-    left-closed, the last also right-closed; empty bins are listed. Two passes: the per-group
-    summary (one row per group), then a count per (group, bin) joined onto the bin spine.
+    left-closed, the last also right-closed; empty bins are listed.
     """
-    v = F.col(value).cast("double")
-    summary = df.groupBy(group).agg(
-        F.count(v).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-    )
-    rng = F.col("_hi") - F.col("_lo")
-    sturges = rng / (F.log2(F.col("_n")) + 1)
-    fd = 2 * (F.col("_q")[1] - F.col("_q")[0]) / F.pow(F.col("_n"), 1.0 / 3)
+    spread, quartiles = F.col("hi") - F.col("lo"), F.col("quantiles")
+    sturges = spread / (F.log2(F.col("n")) + 1)
+    fd = 2 * (quartiles[1] - quartiles[0]) / F.pow(F.col("n"), 1.0 / 3)
     width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
-    summary = summary.withColumn(
-        "_bins", F.when(rng > 0, F.greatest(F.lit(1), F.ceil(rng / width).cast("int"))).otherwise(1)
-    ).withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.col("_bins")).select(
-        group, "_lo", "_hi", "_bins", "_step")
+    bins = F.when(spread > 0, F.greatest(F.lit(1), F.ceil(spread / width).cast("int"))).otherwise(1)
+    summary = exact_quantiles(df, group, value, [0.25, 0.75]).select(
+        group, F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), bins.alias("_bins"), (spread / bins).alias("_step"))
 
     def edge(b: Column) -> Column:
         return F.when(b >= F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + b * F.col("_step"))
 
-    spine = summary.select(group, "_lo", "_hi", "_bins", "_step",
-                           F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
-    spine = spine.select(group, "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"))
+    spine = summary.select("*", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin")).select(
+        group, "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"))
 
-    rows = df.filter(v.isNotNull()).select(F.col(group), v.alias("_v")).join(summary, group)
+    rows = _value_counts(df, group, value).where(F.col("_n") > 0).join(summary, F.col("_g").eqNullSafe(F.col(group)))
     guess = F.when(F.col("_step") > 0,
                    F.least(F.col("_bins"), F.floor((F.col("_v") - F.col("_lo")) / F.col("_step")).cast("int") + 1)
                    ).otherwise(F.lit(1))
@@ -114,31 +157,22 @@ def auto_histogram(df: DataFrame, group: str, value: str) -> DataFrame:
     rows = rows.withColumn("_b", F.when((F.col("_b") > 1) & (F.col("_v") < edge(F.col("_b") - 1)), F.col("_b") - 1)
                            .when((F.col("_b") < F.col("_bins")) & (F.col("_v") >= edge(F.col("_b"))), F.col("_b") + 1)
                            .otherwise(F.col("_b")))
-    counts = rows.groupBy(group, F.col("_b").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    return spine.join(counts, [group, "bin"], "left").select(
-        group, "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+    counts = rows.groupBy("_g", "_b").agg(F.sum("_n").alias("_rows"))
+    return spine.join(counts, F.col(group).eqNullSafe(F.col("_g")) & (F.col("bin") == F.col("_b")), "left").select(
+        group, "bin", "lower", "upper", F.coalesce(F.col("_rows"), F.lit(0)).alias("n"))
 
 
 def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group (NULL a group of its own): n, quartiles by linear interpolation, whiskers at the most
     extreme values inside the 1.5 IQR fences, and the number of values outside them."""
-    v = F.col(value).cast("double")
-    rows = df.filter(v.isNotNull()).select(F.col(group), v.alias("_v"))
-    stats = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(F.col(group).alias("_g"), "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"))
-    stats = stats.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                               "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    joined = rows.join(stats, rows[group].eqNullSafe(stats["_g"]))
-    x = F.col("_v")
-    out = joined.groupBy("_g", "n", "q1", "median", "q3").agg(
-        F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
-        F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
-        F.count(F.when((x < F.col("_lo")) | (x > F.col("_hi")), 1)).alias("n_outliers"),
-    )
-    return out.withColumnRenamed("_g", group)
+    stats = exact_quantiles(df, group, value, [0.25, 0.5, 0.75]).where(F.col("n") > 0).select(
+        F.col(group).alias("_s"), "n", *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    fence = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high, x = F.col("q1") - fence, F.col("q3") + fence, F.col("_v")
+    rows = _value_counts(df, group, value).where(F.col("_n") > 0).join(stats, F.col("_g").eqNullSafe(F.col("_s")))
+    return rows.groupBy("_g", "n", "q1", "median", "q3").agg(
+        F.min(F.when(x >= low, x)).alias("whisker_low"), F.max(F.when(x <= high, x)).alias("whisker_high"),
+        F.sum(F.when((x < low) | (x > high), F.col("_n")).otherwise(0)).alias("n_outliers")).withColumnRenamed("_g", group)
 
 
 def month_spine_counts(df: DataFrame, day_col: str, count_col: str) -> DataFrame:
@@ -167,18 +201,3 @@ def column_profile(df: DataFrame) -> DataFrame:
                       F.col("_total").alias("total"))
              for i, (c, t) in enumerate(df.dtypes)]
     return counts.select(_rows(items))
-
-
-def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group, the number of non-null values and their exact median (null without any).
-
-    Equal values are counted first and then added up in order. The sort behind that can spill, unlike an
-    aggregate that keeps all values of a group in memory.
-    """
-    counts = df.groupBy(group, value).agg(F.count(value).alias("_n"))
-    in_order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_first())
-    ranked = counts.select(group, value, "_n", F.sum("_n").over(in_order).alias("_upto"), F.sum("_n").over(Window.partitionBy(group)).alias("n"))
-    middle = lambda place: (F.col("_upto") - F.col("_n") < place) & (place <= F.col("_upto"))
-    low, high = F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)
-    return ranked.groupBy(group).agg(
-        F.max("n").alias("n"), ((F.max(F.when(middle(low), F.col(value))) + F.max(F.when(middle(high), F.col(value)))) / 2).alias("median"))
