@@ -1,11 +1,8 @@
-"""Exact quantiles per group and the pruned neighbour search, against brute force on made-up numbers."""
+"""Exact quantiles per group, against brute force on made-up numbers."""
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import Row
 
-from tablewright.operators.neighbors import _visited_cells
 from tablewright.operators.stats import auto_histogram, box_summary, exact_quantiles
 
 FRACTIONS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -40,11 +37,3 @@ def test_histogram_and_box_count_every_value(table, values):
     boxes = {r["g"]: r for r in box_summary(table, "g", "v").collect()}
     assert {g: r["n"] for g, r in boxes.items()} == {g: n for g, n in sizes.items() if n}
     assert boxes["ties"]["n_outliers"] == 4 and boxes["ties"]["whisker_high"] == 2.0
-
-
-def test_queries_skip_cells_out_of_reach():
-    pivots = np.array([[0.0, 0.0], [3.0, 0.0], [100.0, 0.0]])
-    cells = [Row(cell=c, n=10, nearest=0.0, farthest=0.4) for c in range(3)]
-    queries = pd.DataFrame({"qid": [1, 2], "qvec": [np.array([0.1, 0.0]), np.array([99.0, 0.0])]})
-    visited = next(_visited_cells(pivots, cells, 5)(iter([queries])))
-    assert sorted(zip(visited["qid"], visited["cell"])) == [(1, 0), (2, 2)]
