@@ -209,20 +209,14 @@ DASHBOARD_EXTRACTS = {
 
 
 def write_dashboard_extracts(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Write the four extracts under ``out_root``, each replacing its previous version atomically, as
-    parquet and as a CSV folder with header. Returns one row per extract with its row count.
-
-    Each extract ends in an aggregate and a sort, so coalescing it to one file (what a reporting tool
-    expects, rows in sorted order) narrows only the final sorted stage; the scans and the partial
-    aggregates before the shuffle stay fully parallel."""
+    """Write the four extracts under ``out_root`` as Parquet and as CSV folders with header. Both change in one
+    atomic commit per extract, so readers see either the old or the new version. Returns one row per extract
+    with its row count."""
     counts = []
     for name, build in DASHBOARD_EXTRACTS.items():
         table = VersionedTable(spark, f"{out_root}/{name}")
-        version = table.commit({"data": build(spark, data_dir).coalesce(1)})
-        written = table.read("data")
-        csv_path = f"{table.root}/csv-v{version:010d}"
-        written.write.mode("errorifexists").option("header", True).csv(csv_path)
-        counts.append((name, written.count()))
+        table.commit({"data": build(spark, data_dir)}, csv_copy=True)
+        counts.append((name, table.read("data").count()))
     return spark.createDataFrame(counts, "extract string, row_count bigint")
 
 

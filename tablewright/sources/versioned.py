@@ -107,12 +107,13 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{entry['path']}")
 
     def commit(self, parts: dict, meta: dict | None = None,
-               partition_by: dict[str, list[str]] | None = None) -> int:
+               partition_by: dict[str, list[str]] | None = None, csv_copy: bool = False) -> int:
         """Write the given parts as the next version; parts not given carry over unchanged.
 
         A part is a DataFrame, or a function that receives the parts written so far in this commit
         (read back from their new files) and returns one, so a derived part is computed from the
-        written data instead of re-running its lineage.
+        written data instead of re-running its lineage. With ``csv_copy``, each part is also written as
+        a CSV folder with header, which belongs to the same commit.
         """
         state = self.state()
         version = state["version"] + 1 if state else 1
@@ -128,13 +129,17 @@ class VersionedTable:
             writer.parquet(f"{self.root}/{rel}")
             entries[name] = {"path": rel, "schema": df.schema.json()}
             written[name] = self.spark.read.schema(df.schema).parquet(f"{self.root}/{rel}")
+            if csv_copy:
+                entries[name]["csv"] = f"{rel}-csv"
+                written[name].write.mode("errorifexists").option("header", True).csv(f"{self.root}/{rel}-csv")
         record = {"version": version, "parts": entries, "meta": meta if meta is not None else
                   (state["meta"] if state else {})}
         self._files.publish_text(f"_commits/{version:010d}.json", json.dumps(record))
         return version
 
-    def path_of(self, part: str = "data") -> str | None:
+    def path_of(self, part: str = "data", kind: str = "path") -> str | None:
+        """The folder of a part in the last commit; with kind "csv", that of its CSV copy."""
         state = self.state()
-        if not state or part not in state["parts"]:
+        if not state or kind not in state["parts"].get(part, {}):
             return None
-        return f"{self.root}/{state['parts'][part]['path']}"
+        return f"{self.root}/{state['parts'][part][kind]}"

@@ -49,3 +49,25 @@ def test_home_valuation_is_the_least_squares_fit(spark, request, folder):
     assert np.allclose(np.sort(values @ solved), np.sort(found["estimated_price"]), rtol=1e-5, atol=1)
     sold = found[found["sale_price_num"].notna()]
     assert sold["estimated_price"].mean() == pytest.approx(sold["sale_price_num"].mean())
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_column_profile_counts_each_column(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    sales = duck(data_dir).table("assessor_sales")
+    rows = assessor.column_profile(spark, data_dir).collect()
+    assert [(r["position"], r["column_name"]) for r in sorted(rows)] == list(enumerate(sales.columns, 1))
+    for r in rows:
+        assert sales.aggregate(f'count("{r["column_name"]}"), count(*)').fetchall() == [(r["non_null"], r["total"])]
+
+
+def test_approximate_quartiles_are_prices_near_the_exact_rank(spark, sf):
+    homes = assessor.home_table(spark, sf).select("district", "sale_price_num").dropna().toPandas()
+    rows = {r["district"]: r for r in assessor.approx_price_quartiles_by_district(spark, sf).collect()}
+    assert set(rows) == set(homes["district"])
+    for district, prices in homes.groupby("district")["sale_price_num"]:
+        ordered, n = np.sort(prices.to_numpy(dtype=float)), len(prices)
+        assert rows[district]["n"] == n
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            first, last = (np.searchsorted(ordered, rows[district][name], side) for side in ("left", "right"))
+            assert first < last and first + 1 - max(1, n / 100) <= p * n <= last + max(1, n / 100)
