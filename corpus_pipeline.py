@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import benchmark_passages
 from tablewright.llm.mixing import mix_to_targets
-from tablewright.llm.near_duplicates import near_duplicate_groups
+from tablewright.llm.near_duplicates import has_words, near_duplicate_groups
 from tablewright.llm.quality_model import learn_quality, quality_scorer
 from tablewright.llm.queries import GOOD_SCORE, LANGUAGE_TARGETS, reviewed_languages
 from tablewright.llm.storage import stored
@@ -31,12 +31,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id; of repeated rows, one."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("doc_id").agg(F.min("text_code").alias("kept_code"))
-    rows = docs.withColumn("kept_code", text_code())
+    """Keep one document of each group of near duplicates, that with the smallest id; texts without words all stay."""
+    worded = has_words(F.col("text"))
+    rows = docs.where(worded).withColumn("kept_code", text_code())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")).alias("first")
+    kept = near_duplicate_groups(docs.where(worded)).groupBy("group_code").agg(first).select("first.doc_id", F.col("first.text_code").alias("kept_code"))
     same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["kept_code"] == kept["kept_code"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_code"]).select(docs.columns)
+    one = rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_code"]).select(docs.columns)
+    return one.union(docs.where(~worded))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import NOT_SPACE, Chunk, RunCodes, mix, row_of, text_chunks, word_codes, word_spans
@@ -138,11 +138,17 @@ def _candidates(rows: DataFrame, words: int) -> DataFrame:
     return found.union(found.select("root", "root").distinct())
 
 
+def has_words(text: Column) -> Column:
+    """If a text has anything but ASCII white space; null has not."""
+    return F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+
+
 def near_duplicate_groups(documents: DataFrame, least: float = 0.8, words: int = 5, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return doc_id, text_code and group_id of every row; rows of one group are connected by similarities of at least ``least``.
+    """Return doc_id, text_code, group_id and group_code of every row; rows of one group are connected by similarities of at least ``least``.
 
-    ``group_id`` is the smallest id of the group. Equal texts are one group. A text without words resembles
-    none, so each such row is a group of its own. Repeated rows keep their rows; extra columns are ignored.
+    ``group_code`` names the group. ``group_id`` is the smallest id in it, which groups have in common where
+    ids are missing or repeated. Equal texts are one group. A text without words resembles none, so each such
+    row is a group of its own. Repeated rows keep their rows; extra columns are ignored.
     """
     text = F.coalesce(text_column, F.lit(""))
     rows = documents.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
@@ -179,9 +185,12 @@ def near_duplicate_groups(documents: DataFrame, least: float = 0.8, words: int =
     groups = connected_components(links)
     classes = texts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("group_id"))
-    named = classes.join(smallest, "root").select("node", "group_id")
-    wordless = ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    named = classes.join(smallest, "root").select("node", "root", "group_id")
+    own = F.when(~has_words(F.col("text")), F.monotonically_increasing_id())
     return (
-        rows.select("doc_id", "node", wordless.alias("wordless")).join(named, "node")
-        .select("doc_id", F.col("node").alias("text_code"), F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"))
+        rows.select("doc_id", "node", own.alias("own")).join(named, "node")
+        .select(
+            "doc_id", F.col("node").alias("text_code"), F.when(F.col("own").isNotNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+            F.coalesce("own", "root").alias("group_code"),
+        )
     )

@@ -37,8 +37,8 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the smallest id of its group of near duplicates."""
-    return near_duplicate_groups(_read(spark, data_dir, "documents")).select("doc_id", "group_id")
+    """Every document with its group of near duplicates: the smallest id in it, and a code that no other group has."""
+    return near_duplicate_groups(_read(spark, data_dir, "documents")).select("doc_id", "group_id", "group_code")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def test_stages(spark, folder):
     assert kept["language_mix"]["rate"].ge(0).all()
 
 
+def test_unrelated_texts_with_missing_or_repeated_ids_stay(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, 60)) for _ in range(30)]
+    rows = [(None if i % 3 == 0 else i // 6, t) for i, t in enumerate(texts)]
+    copies = [(None, texts[1]), (99, texts[0]), rows[2], rows[3]]
+    docs = spark.createDataFrame([(i, t, "en", "web", 0) for i, t in [*rows, *copies, (None, ""), (None, None)]], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    expected = [(99, texts[0]), *rows[1:], (None, ""), (None, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_empty_documents(spark, folder, tmp_path):
     root = folder[0]
     for name in ("labels", "benchmark"):

@@ -74,6 +74,15 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r["doc_id"] or 0, r["group_id"]) for r in found) == [(0, 4), (4, 4), (4, 4), (8, 8), (9, 9)]
 
 
+def test_unrelated_texts_with_the_same_id_are_different_groups(spark):
+    rng = random.Random(9)
+    texts = [" ".join(words(rng, 40)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[4]), (None, texts[4] + " more"), (None, ""), (None, "")]
+    found = near_duplicate_groups(as_table(spark, rows)).collect()
+    assert len(found) == 8 and len({r["group_code"] for r in found}) == 7
+    assert len({r["group_code"] for r in found if r["group_id"] == 6}) == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(as_table(spark, [])).count() == 0
 
