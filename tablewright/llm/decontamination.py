@@ -39,7 +39,7 @@ def plain_characters(texts: Sequence[str]) -> list[np.ndarray]:
 class PassageIndex:
     """The q-grams of some passages: sorted codes with the passage and place of each."""
 
-    items: np.ndarray
+    items: list[int | None]
     passages: list[np.ndarray]
     edits: np.ndarray
     q: int
@@ -98,7 +98,7 @@ def benchmark_passages(
     """Return each place where a document has a benchmark text: doc_id, text_code, item_id, edits, first_word, last_word.
 
     Case, punctuation and white space don't count; besides, up to ``edit_share`` of a passage's characters may
-    differ. Null and empty texts have no place, on either side. A passage too short for its edit budget and q
+    differ. Null and empty texts have no place, on either side; a passage without an item_id is searched like others. A passage too short for its edit budget and q
     is searched exactly. Repeated rows bring their own places; extra columns are ignored.
 
     The benchmark is read in blocks of about a million characters. Each block is sent to all tasks and takes
@@ -121,9 +121,9 @@ def benchmark_passages(
                         row = int(np.searchsorted(ends, end - 1))
                         begin = int(ends[row - 1]) + 1 if row else 0
                         word = lambda at, begin=begin: int(np.searchsorted(gaps, at) - np.searchsorted(gaps, begin))
-                        hits.add((row, int(index.items[passage]), edits, word(max(begin, end - size)), word(end - 1)))
+                        hits.add((row, index.items[passage], edits, word(max(begin, end - size)), word(end - 1)))
                 if hits:
-                    row, *rest = zip(*sorted(hits), strict=True)
+                    row, *rest = zip(*hits, strict=True)
                     ids = chunk.rows.select(["doc_id", "text_code"]).take(pa.array(row))
                     yield pa.record_batch(
                         [*ids.columns, pa.array(rest[0], pa.int64()), *(pa.array(x, pa.int32()) for x in rest[1:])],
@@ -143,11 +143,11 @@ def benchmark_passages(
             for size in sorted(groups):
                 own = [i for i in chosen if min(q, len(plain[i])) == size]
                 budget = [min(int(len(plain[i]) * edit_share), max(0, len(plain[i]) // size - 1)) for i in own]
-                found.append(search(PassageIndex(np.array([items[i] for i in own]), [plain[i] for i in own], np.array(budget), size)))
+                found.append(search(PassageIndex([items[i] for i in own], [plain[i] for i in own], np.array(budget), size)))
         items.clear()
         texts.clear()
 
-    for row in benchmark.select(F.col(item_column), F.col("text")).dropna().distinct().toLocalIterator():
+    for row in benchmark.select(F.col(item_column), F.col("text")).where("text is not null").distinct().toLocalIterator():
         items.append(row[0])
         texts.append(row[1])
         if sum(map(len, texts)) > BLOCK_CHARACTERS:

@@ -48,6 +48,13 @@ def test_word_places(spark):
     assert [tuple(r)[2:] for r in benchmark_passages(documents, benchmark).collect()] == [(1, 0, 2, 11)]
 
 
+def test_passages_without_item_id(spark):
+    texts = ["which river runs through the old town", "who built the bridge behind the northern mill", "who sold the mill"]
+    benchmark = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (3, texts[0])], "item_id long, text string")
+    found = benchmark_passages(as_table(spark, list(enumerate(texts))), benchmark).collect()
+    assert sorted(((r["doc_id"], r["item_id"]) for r in found), key=str) == [(0, 3), (0, None), (1, None)]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "some passage of a benchmark")], "item_id long, text string")
     assert benchmark_passages(as_table(spark, []), benchmark).count() == 0
