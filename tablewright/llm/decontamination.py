@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import RunCodes, mix, plain_words, text_chunks
+from tablewright.llm.storage import stored
+from tablewright.sources.versioned import new_work_root
 
 BLOCK_CHARACTERS = 1 << 20
 HITS = "doc_id long, text_code long, item_id long, edits int, first_word int, last_word int"
@@ -102,7 +103,8 @@ def benchmark_passages(
     is searched exactly. Repeated rows bring their own places; extra columns are ignored.
 
     The benchmark is read in blocks of about a million characters. Each block is sent to all tasks and takes
-    one pass over the documents, so its size bounds what a task holds, whatever the benchmark's size.
+    one pass over the documents, whose result is written before the next block is read. So the size of a
+    block bounds what a task and the driver hold, whatever the benchmark's size.
     """
     text = F.coalesce(text_column, F.lit(""))
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_code"), text.alias("text"))
@@ -132,26 +134,17 @@ def benchmark_passages(
 
         return rows.mapInArrow(find, HITS)
 
-    found, items, texts = [], [], []
-
-    def close_block() -> None:
-        plain = plain_characters(texts)
-        kept = [i for i, p in enumerate(plain) if len(p)]
-        for short in (True, False):  # passages below q characters need q-grams of their own size
-            chosen = [i for i in kept if (len(plain[i]) < q) == short]
-            groups = {min(q, len(plain[i])) for i in chosen}
-            for size in sorted(groups):
-                own = [i for i in chosen if min(q, len(plain[i])) == size]
-                budget = [min(int(len(plain[i]) * edit_share), max(0, len(plain[i]) // size - 1)) for i in own]
-                found.append(search(PassageIndex([items[i] for i in own], [plain[i] for i in own], np.array(budget), size)))
-        items.clear()
-        texts.clear()
-
-    for row in benchmark.select(F.col(item_column), F.col("text")).where("text is not null").distinct().toLocalIterator():
-        items.append(row[0])
-        texts.append(row[1])
-        if sum(map(len, texts)) > BLOCK_CHARACTERS:
-            close_block()
-    if texts:
-        close_block()
-    return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame([], HITS)
+    passages = stored(benchmark.select(F.col(item_column).alias("item_id"), "text").where("text is not null").distinct(), "passages")
+    blocks = passages.select(F.ceil(F.sum(F.length("text")) / BLOCK_CHARACTERS)).first()[0] or 0
+    found = new_work_root(documents.sparkSession, "passage-places")
+    documents.sparkSession.createDataFrame([], HITS).write.parquet(found)
+    for number in range(blocks):
+        block = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
+        items, plain = block["item_id"].to_pylist(), plain_characters(block["text"].to_pylist())
+        sizes = [min(q, len(p)) for p in plain]  # passages below q characters need q-grams of their own size
+        for size in sorted(set(sizes) - {0}):
+            own = [i for i, s in enumerate(sizes) if s == size]
+            budget = [min(int(len(plain[i]) * edit_share), max(0, len(plain[i]) // size - 1)) for i in own]
+            index = PassageIndex([items[i] for i in own], [plain[i] for i in own], np.array(budget), size)
+            search(index).write.mode("append").parquet(found)
+    return documents.sparkSession.read.schema(HITS).parquet(found)

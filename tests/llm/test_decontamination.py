@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tablewright.llm import decontamination
 from tablewright.llm.decontamination import benchmark_passages, plain_characters
 from tests.llm.texts import ODD, as_table, words
 
@@ -55,6 +56,16 @@ def test_passages_without_item_id(spark):
     assert sorted(((r["doc_id"], r["item_id"]) for r in found), key=str) == [(0, 3), (0, None), (1, None)]
 
 
+def test_blocks_are_searched_one_after_the_other(spark, monkeypatch):
+    """All blocks are searched, and the result's plan holds none of their indexes."""
+    rng = random.Random(7)
+    texts = [" ".join(words(rng, 20)) for _ in range(12)]
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 400)
+    found = benchmark_passages(as_table(spark, list(enumerate(texts))), spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(12)]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "some passage of a benchmark")], "item_id long, text string")
     assert benchmark_passages(as_table(spark, []), benchmark).count() == 0
