@@ -151,8 +151,9 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     """Fit the model to the text of labelled rows: ``labels`` has doc_id and quality (0 or 1), one label for an id.
 
     At most ``sample`` labels are used, picked by a hash of the id, so their ids can be sent to all tasks and
-    their measures to the driver. Rows without an id, label or document are skipped; ids with two different
-    labels count as the higher one. Without labels of both kinds, all texts get the same score.
+    their measures to the driver. Where rows have a labelled id in common, the text with the smallest hash
+    stands for it. Rows without an id, label or document are skipped; ids with two different labels count as
+    the higher one. Without labels of both kinds, all texts get the same score.
     """
     chosen = (
         labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
@@ -162,10 +163,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             table = pa.array(list(measures(chunk)), pa.list_(pa.float64()))
-            yield pa.record_batch([chunk.rows.column(0), chunk.rows.column(1), table], ["doc_id", "quality", "measures"])
+            yield pa.record_batch([*chunk.rows.columns[:3], table], ["doc_id", "quality", "text_code", "measures"])
 
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
-    found = texts.mapInArrow(measure, "doc_id long, quality double, measures array<double>").toPandas().sort_values("doc_id", kind="stable")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.xxhash64("text").alias("text_code"), "text")
+    measured = texts.mapInArrow(measure, "doc_id long, quality double, text_code long, measures array<double>")
+    one = measured.groupBy("doc_id").agg(F.min_by(F.struct("quality", "measures"), "text_code").alias("row"))
+    found = one.select("doc_id", "row.*").toPandas().sort_values("doc_id")
     values = np.stack(found["measures"]) if len(found) else np.zeros((0, len(MEASURES)))
     return fit_additive_model(values, found["quality"].to_numpy())
 

@@ -35,6 +35,14 @@ def test_held_out_accuracy(spark):
     assert np.mean([(found[i] > 0.5) == i % 2 for i in range(200, 400)]) > 0.97
 
 
+def test_each_labelled_id_counts_once(spark):
+    """An id that most rows have weighs no more than any other."""
+    rng = random.Random(10)
+    rows = [(i, " ".join(words(rng, 20))) for i in range(20)] + [(3, " ".join(words(rng, 20))) for _ in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    assert learn_quality(as_table(spark, rows), labels).start == pytest.approx(0)
+
+
 def test_quality_without_labels(spark):
     documents = as_table(spark, [(1, "a b"), (2, None)])
     score = quality_scorer(learn_quality(documents, spark.createDataFrame([], "doc_id long, quality int")))
