@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.centroid_clustering import cluster_vectors
 from tablewright.llm.decontamination import benchmark_passages
+from tablewright.llm.exact_search import exact_nearest
 from tablewright.llm.license_scan import scan_licenses
 from tablewright.llm.mixing import mix_to_targets
 from tablewright.llm.near_duplicates import near_duplicate_groups
@@ -110,3 +112,19 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = remove_copied_passages(_read(spark, data_dir, "documents"), length=50)
     removed = F.aggregate("factors", F.lit(0).cast("long"), lambda total, x: total + (x["end"] - x["start"]))
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, its squared distance, and the inertia and digest of its centroid."""
+    found, centroids = cluster_vectors(_read(spark, data_dir, "embeddings"), k=8)
+    totals = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()
+    inertia = {row["cluster"]: int(row["inertia"]) for row in totals}
+    facts = [(i, inertia.get(i, 0), sum(inertia.values()), ",".join(map(str, c))) for i, c in enumerate(centroids)]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, numbers string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("numbers", 256).alias("centroid_sha256"))
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every vector whose id is divisible by 50."""
+    return exact_nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
