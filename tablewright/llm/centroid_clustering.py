@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.integer_vectors import as_matrix, in_range, whole_numbers
+from tablewright.llm.integer_vectors import as_matrix, sound, whole_numbers
 from tablewright.llm.storage import stored
 
 MOST_CENTROIDS = 1024  # the planes of all pairs are held by the driver and each task
@@ -41,8 +41,8 @@ class Tournament:
 
 def integer_points(vectors: DataFrame, scale: int, size: int) -> DataFrame:
     """vec_id and ``point`` of all vectors with ``size`` finite components."""
-    points = vectors.where(F.size("embedding") == size).select("vec_id", whole_numbers("embedding", scale).alias("point"))
-    return stored(in_range(points.where("point is not null"), "point"), "points")
+    taking_part = vectors.where((F.size("embedding") == size) & sound("embedding", scale))
+    return stored(taking_part.select("vec_id", whole_numbers("embedding", scale).alias("point")), "points")
 
 
 def first_centroids(points: DataFrame, k: int, seed: int) -> list[list[int]]:

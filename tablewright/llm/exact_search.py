@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.integer_vectors import as_matrix, in_range, whole_numbers
+from tablewright.llm.integer_vectors import as_matrix, sound, whole_numbers
 from tablewright.llm.storage import stored
 
 BINS = 1024
@@ -122,9 +122,9 @@ def exact_nearest(vectors: DataFrame, is_query: Column, k: int = 5, *, scale: in
     that scores exceed 64 bits, nor rows without an id. Of several vectors with one id the least counts. Vectors of
     different sizes aren't compared. An empty table gives an empty result. More columns are ignored.
     """
-    numbers = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).select(
+    numbers = vectors.where(F.col("vec_id").isNotNull() & sound("embedding", scale)).select(
         F.col("vec_id").cast("long").alias("id"), whole_numbers("embedding", scale).alias("vector"), is_query.alias("asks"))
-    rows = stored(in_range(numbers.where("vector is not null"), "vector").groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")), "vectors")
+    rows = stored(numbers.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks")), "vectors")
     sizes = [r[0] for r in rows.where("asks").select(F.size("vector")).distinct().collect()]
     empty = rows.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
     found = empty

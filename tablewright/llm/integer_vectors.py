@@ -8,17 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def whole_numbers(column: str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null if a component is null or not finite."""
-    value = F.transform(F.col(column), lambda x: x.cast("double"))
-    sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(sound, F.transform(value, lambda x: F.floor(x * scale)))
+def sound(column: str, scale: int) -> Column:
+    """True for vectors without null or non-finite components whose products, after scaling, fit in 64 bits."""
+    largest = F.array_max(F.transform(column, lambda x: F.abs(x.cast("double"))))  # NaN counts as the largest number
+    return F.forall(column, lambda x: x.isNotNull()) & (largest * scale < F.sqrt(F.lit(2.0**60) / F.size(column)))
 
 
-def in_range(vectors: DataFrame, column: str) -> DataFrame:
-    """Leave out vectors whose products could exceed 64 bits."""
-    limit = F.floor(F.sqrt(F.lit(float(2**60)) / F.greatest(F.lit(1), F.size(column))))
-    return vectors.where(F.forall(column, lambda x: F.abs(x) <= limit))
+def whole_numbers(column: str, scale: int) -> Column:
+    """Each component times ``scale``, rounded down."""
+    return F.transform(column, lambda x: F.floor(x.cast("double") * scale))
 
 
 def as_matrix(column: pa.Array, size: int) -> np.ndarray:
