@@ -20,6 +20,7 @@ from tablewright.llm.storage import stored
 from tablewright.sources.versioned import new_work_root
 
 BLOCK_CHARACTERS = 1 << 20
+HITS_AT_ONCE = 1 << 21  # shared q-grams that are held at once; a phrase that many passages have makes many
 HITS = "doc_id long, text_code long, item_id long, edits int, first_word int, last_word int"
 
 
@@ -60,22 +61,36 @@ class PassageIndex:
     def grams(self, text: np.ndarray) -> np.ndarray:
         return RunCodes(mix(text.astype(np.uint64) + np.uint64(1))).windows(self.q)
 
-    def bands(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Passage, lowest diagonal and width of each band with enough shared q-grams."""
+    def bands(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Document, passage, lowest diagonal and width of each band with enough shared q-grams.
+
+        ``text`` holds documents one after the other and ``ends`` where each ends; each has bands of its own.
+        """
         codes = self.grams(text)
         at = np.flatnonzero(self.seen[codes >> np.uint64(42)])
         low, high = (np.searchsorted(self.codes, codes[at], side) for side in ("left", "right"))
-        count = high - low
-        at, entry = np.repeat(at, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        passage = self.passage[entry]
-        step = 2 * self.edits[passage] + 1
-        band = (at - self.place[entry] + 2 * step) // step  # diagonals can be a little below 0
-        both = np.concatenate([passage * (1 << 40) + band, passage * (1 << 40) + band - 1])  # each diagonal is in two bands
-        keys, shared = np.unique(both, return_counts=True)
-        passage = keys >> 40
-        for i in np.flatnonzero(shared >= self.needed[passage]).tolist():
+        at, low, count = (x[high > low] for x in (at, low, high - low))
+        shared = np.zeros((3, 0), np.int64)  # key of passage and band, document, number of q-grams
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // HITS_AT_ONCE)) + 1):
+            n = count[part]
+            place, entry = np.repeat(at[part], n), np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            passage = self.passage[entry]
+            step = 2 * self.edits[passage] + 1
+            key = passage * (1 << 40) + (place - self.place[entry] + 2 * step) // step  # diagonals can be a little below 0
+            document = np.searchsorted(ends, place)
+            both = np.stack([np.concatenate([key, key - 1]), np.tile(document, 2), np.ones(2 * len(key), np.int64)])  # each diagonal is in two bands
+            shared = added_up(np.concatenate([shared, both], axis=1))
+        passage = shared[0] >> 40
+        for i in np.flatnonzero(shared[2] >= self.needed[passage]).tolist():
             step = 2 * int(self.edits[passage[i]]) + 1
-            yield int(passage[i]), (int(keys[i] & ((1 << 40) - 1)) - 2) * step, 2 * step
+            yield int(shared[1, i]), int(passage[i]), (int(shared[0, i] & ((1 << 40) - 1)) - 2) * step, 2 * step
+
+
+def added_up(counts: np.ndarray) -> np.ndarray:
+    """Columns that are equal in the first two rows made one, with the sum of the third."""
+    counts = counts[:, np.lexsort(counts[1::-1])]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(counts[:2]) != 0).any(axis=0)])) if counts.size else np.zeros(0, int)
+    return np.stack([counts[0, first], counts[1, first], np.add.reduceat(counts[2], first)]) if len(first) else counts
 
 
 def banded_edits(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
@@ -93,14 +108,26 @@ def banded_edits(passage: np.ndarray, text: np.ndarray, low: int, width: int) ->
     return int(cost[best]), low + len(passage) + best
 
 
+def apart(places: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """Of places (document, passage, first word, last word, edits) that overlap, keep the one with the fewest edits."""
+    kept: list[tuple[int, int, int, int, int]] = []
+    for place in places:
+        if kept and kept[-1][:2] == place[:2] and place[2] <= kept[-1][3]:
+            kept[-1] = min(kept[-1], place, key=lambda x: x[4])
+        else:
+            kept.append(place)
+    return kept
+
+
 def benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, q: int = 12, *, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id"
 ) -> DataFrame:
     """Return each place where a document has a benchmark text: doc_id, text_code, item_id, edits, first_word, last_word.
 
     Case, punctuation and white space don't count; besides, up to ``edit_share`` of a passage's characters may
-    differ. Null and empty texts have no place, on either side; a passage without an item_id is searched like others. A passage too short for its edit budget and q
-    is searched exactly. Repeated rows bring their own places; extra columns are ignored.
+    differ. Null and empty texts have no place, on either side; a passage without an item_id is searched like others.
+    ``q`` is smaller for passages too short for it. A document's neighbours don't matter. Repeated rows bring their
+    own places; extra columns are ignored.
 
     The benchmark is read in blocks of about a million characters. Each block is sent to all tasks and takes
     one pass over the documents, whose result is written before the next block is read. So the size of a
@@ -116,16 +143,15 @@ def benchmark_passages(
                 ends = np.flatnonzero(whole == 10)
                 gaps = np.flatnonzero((whole == 32) | (whole == 10))
                 hits = set()
-                for passage, low, width in index.bands(whole):
-                    size = len(index.passages[passage])
-                    edits, end = banded_edits(index.passages[passage], whole, low, width)
+                for row, passage, low, width in index.bands(whole, ends):
+                    size, begin = len(index.passages[passage]), int(ends[row - 1]) + 1 if row else 0
+                    edits, end = banded_edits(index.passages[passage], whole[begin : ends[row]], low - begin, width)
                     if edits <= index.edits[passage]:
-                        row = int(np.searchsorted(ends, end - 1))
-                        begin = int(ends[row - 1]) + 1 if row else 0
-                        word = lambda at, begin=begin: int(np.searchsorted(gaps, at) - np.searchsorted(gaps, begin))
-                        hits.add((row, index.items[passage], edits, word(max(begin, end - size)), word(end - 1)))
+                        word = lambda at, begin=begin: int(np.searchsorted(gaps, begin + at) - np.searchsorted(gaps, begin))
+                        hits.add((row, passage, word(max(0, end - size)), word(max(0, min(end, ends[row] - begin) - 1)), edits))
                 if hits:
-                    row, *rest = zip(*hits, strict=True)
+                    row, passage, first, last, edits = zip(*apart(sorted(hits)), strict=True)
+                    rest = [index.items[i] for i in passage], edits, first, last
                     ids = chunk.rows.select(["doc_id", "text_code"]).take(pa.array(row))
                     yield pa.record_batch(
                         [*ids.columns, pa.array(rest[0], pa.int64()), *(pa.array(x, pa.int32()) for x in rest[1:])],
@@ -141,10 +167,10 @@ def benchmark_passages(
     for number in range(blocks):
         block = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         items, plain = block["item_id"].to_pylist(), plain_characters(block["text"].to_pylist())
-        sizes = [min(q, len(p)) for p in plain]  # passages below q characters need q-grams of their own size
+        budgets = [int(len(p) * edit_share) for p in plain]
+        sizes = [min(q, len(p) // (e + 1)) for p, e in zip(plain, budgets)]  # so short that one q-gram survives all edits
         for size in sorted(set(sizes) - {0}):
             own = [i for i, s in enumerate(sizes) if s == size]
-            budget = [min(int(len(plain[i]) * edit_share), max(0, len(plain[i]) // size - 1)) for i in own]
-            index = PassageIndex([items[i] for i in own], [plain[i] for i in own], np.array(budget), size)
+            index = PassageIndex([items[i] for i in own], [plain[i] for i in own], np.array([budgets[i] for i in own]), size)
             search(index).write.mode("append").parquet(found)
     return documents.sparkSession.read.schema(HITS).parquet(found)

@@ -65,13 +65,13 @@ def places_of(part: bytes, text: bytes) -> Iterator[int]:
 
 
 def fuzzy_matches(notice: Notice, text: bytes) -> Iterator[tuple[int, int, int]]:
-    """Start, end and edits of each place where the notice stands. Texts are lines; a match stays in its line."""
-    near = sorted({at - offset for offset, seed in notice.seeds for at in places_of(seed, text)})
+    """Start, end and edits of each place where the notice stands. Texts are lines; each is searched for itself."""
+    near = sorted({(at - offset, at) for offset, seed in notice.seeds for at in places_of(seed, text)})
     done = 0
-    for at in near:
-        low = max(done, at - notice.edits, text.rfind(b"\n", 0, max(0, at + notice.edits)) + 1 if at > 0 else 0)
-        high = min(len(text), at + len(notice.text) + notice.edits)
-        if low < high and (found := notice.pattern.search(text, low, high)) and b"\n" not in found[0]:
+    for start, at in near:
+        low = max(done, start - notice.edits, text.rfind(b"\n", 0, at) + 1)
+        high = min(start + len(notice.text) + notice.edits, text.find(b"\n", at))
+        if low < high and (found := notice.pattern.search(text, low, high)):
             yield found.start(), found.end(), sum(found.fuzzy_counts)
             done = found.end()
 

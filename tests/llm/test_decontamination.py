@@ -38,7 +38,7 @@ def test_places_match_full_alignment(spark):
     plain, passages = plain_characters([t or "" for t in texts]), plain_characters([t or "" for t in items])
     expected = set()
     for item, passage in enumerate(passages):
-        budget = min(int(len(passage) * 0.05), max(0, len(passage) // 12 - 1))
+        budget = int(len(passage) * 0.05)
         expected |= {(i, item) for i, text in enumerate(plain) if len(passage) and len(text) and least_edits(passage, text) <= budget}
     assert found == expected and {item for _, item in found} >= {2, 3, 4, 5}
 
@@ -49,6 +49,24 @@ def test_word_places(spark):
     assert [tuple(r)[2:] for r in benchmark_passages(documents, benchmark).collect()] == [(1, 0, 2, 11)]
 
 
+def test_neighbouring_documents_are_searched_apart(spark):
+    passage = "which river runs through the old town of the north and who built its bridge"
+    texts = [f"one {passage[:38]}", f"{passage[38:]} two", passage[:-2], passage[2:], f"{passage[:30]}", "short"]
+    benchmark = spark.createDataFrame([(1, passage), (2, "short passages too 9")], "item_id long, text string")
+    for seed in range(4):
+        rows = list(enumerate([*texts, "a short passages to 9"]))
+        random.Random(seed).shuffle(rows)
+        documents = as_table(spark, rows).coalesce(1)
+        assert sorted((r["doc_id"], r["item_id"]) for r in benchmark_passages(documents, benchmark).collect()) == [(2, 1), (3, 1), (6, 2)]
+
+
+def test_phrase_that_many_passages_share(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 500)
+    items = [f"which of the following statements about number {i * 7919} is right" for i in range(90)]
+    found = benchmark_passages(as_table(spark, list(enumerate(items[:9]))), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), edit_share=0.01)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(9)]
+
+
 def test_passages_without_item_id(spark):
     texts = ["which river runs through the old town", "who built the bridge behind the northern mill", "who sold the mill"]
     benchmark = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (3, texts[0])], "item_id long, text string")

@@ -1,5 +1,6 @@
 """License phrases against a plain search of words, and notices with edits."""
 
+import random
 import re
 
 import pytest
@@ -39,5 +40,19 @@ def test_notice_with_a_wrong_letter_is_found(spark, notice):
     assert span["end"] - span["start"] == len(notice)
 
 
+def test_neighbours_do_not_matter(spark):
+    texts = ["x", "leased under the mit license", "released under", "the mit license", "licensed under the apache license versio 2 0", ""]
+    alone = {}
+    for i, text in enumerate(texts):
+        row = scan_licenses(as_table(spark, [(i, text)])).first()
+        alone[i] = (row["notices"], row["score"])
+    assert alone[1][0] and alone[4][0] and not alone[2][0]
+    for seed in range(4):
+        rows = list(enumerate(texts))
+        random.Random(seed).shuffle(rows)
+        found = scan_licenses(as_table(spark, rows).coalesce(1)).collect()
+        assert {r["doc_id"]: (r["notices"], r["score"]) for r in found} == alone
+
+
 def test_empty_table(spark):
     assert scan_licenses(as_table(spark, [])).count() == 0
