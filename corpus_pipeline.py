@@ -33,12 +33,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id; texts without words all stay."""
     worded = has_words(F.col("text"))
-    rows = docs.where(worded).withColumn("kept_code", text_code())
+    rows = docs.where(worded)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_code")).alias("first")
-    kept = near_duplicate_groups(docs.where(worded)).groupBy("group_code").agg(first).select("first.doc_id", F.col("first.text_code").alias("kept_code"))
-    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["kept_code"] == kept["kept_code"])
-    one = rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_code"]).select(docs.columns)
-    return one.union(docs.where(~worded))
+    kept = near_duplicate_groups(rows).groupBy("group_code").agg(first)
+    same = rows["doc_id"].eqNullSafe(kept["first"]["doc_id"]) & (F.xxhash64(F.coalesce(rows["text"], F.lit(""))) == kept["first"]["text_code"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where(~worded))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

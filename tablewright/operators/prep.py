@@ -19,7 +19,7 @@ import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -60,44 +60,41 @@ def as_text(column: str) -> Column:
     return F.col(column).cast("string")
 
 
-def category_counts(train: DataFrame, columns: list[str]) -> dict[str, list[tuple[str, int]]]:
-    """Per column, its non-null training values as text with their row counts, sorted by value.
+def category_counts(train: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per non-null training value, as text: feature, category, n."""
+    long = train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), as_text(c).alias("category")) for c in columns])))
+    return long.where("category is not null").groupBy("feature", "category").agg(F.count(F.lit(1)).alias("n"))
 
-    One aggregate over all columns at once (unpivoted to (feature, value)); the result has one row
-    per distinct category, all of which become part of the fitted model.
-    """
-    long = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), as_text(c).alias("value")) for c in columns])).alias("p")
-    ).select("p.feature", "p.value").filter(F.col("value").isNotNull())
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    out: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-    for r in counts.toLocalIterator():
-        out[r["feature"]].append((r["value"], r["n"]))
-    for c in columns:
-        out[c].sort(key=lambda vc: vc[0].encode("utf-8"))
-    return out
 
-
-def mode_of(counts: list[tuple[str, int]]) -> str | None:
-    if not counts:
-        return None
-    return min(counts, key=lambda vc: (-vc[1], vc[0].encode("utf-8")))[0]
+def modes(counts: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """The most frequent value of each column, the smallest text on ties. Only these values come to the driver."""
+    most = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("n"), "category")).alias("first"))
+    found = {r["feature"]: r["category"] for r in most.select("feature", "first.category").collect()}
+    return {c: found.get(c) for c in columns}
 
 
 def filled_category(column: str, mode: str | None) -> Column:
     return as_text(column) if mode is None else F.coalesce(as_text(column), F.lit(mode))
 
 
+def fit_numeric(train: DataFrame, columns: list[str]) -> list[dict]:
+    """Median, and mean and deviation after filling, of each numeric column."""
+    medians = numeric_medians(train, columns)
+    scale = moments(train, {c: filled_numeric(c, medians[c]) for c in columns})
+    return [{"name": c, "median": medians[c], "mean": scale[c][0], "sd": scale[c][1]} for c in columns]
+
+
 def fit_prep(train: DataFrame, numeric: list[str], categorical: list[str]) -> dict:
-    """All statistics the preparation needs, learned from ``train`` only."""
-    medians = numeric_medians(train, numeric)
-    scale = moments(train, {c: filled_numeric(c, medians[c]) for c in numeric})
-    counts = category_counts(train, categorical)
-    return {
-        "numeric": [{"name": c, "median": medians[c], "mean": scale[c][0], "sd": scale[c][1]} for c in numeric],
-        "categorical": [{"name": c, "mode": mode_of(counts[c]), "categories": [v for v, _ in counts[c]]}
-                        for c in categorical],
-    }
+    """All statistics the preparation needs, learned from ``train`` only. The categories are part of the model."""
+    categories: dict[str, list[tuple[str, int]]] = {c: [] for c in categorical}
+    for r in category_counts(train, categorical).collect():
+        categories[r["feature"]].append((r["category"], r["n"]))
+    found = []
+    for name, counts in categories.items():
+        counts.sort(key=lambda vc: vc[0].encode("utf-8"))
+        mode = max(counts, key=lambda vc: vc[1])[0] if counts else None  # the first of equally frequent ones
+        found.append({"name": name, "mode": mode, "categories": [v for v, _ in counts]})
+    return {"numeric": fit_numeric(train, numeric), "categorical": found}
 
 
 def feature_names(stats: dict) -> list[str]:
@@ -107,19 +104,20 @@ def feature_names(stats: dict) -> list[str]:
     return names
 
 
-def feature_array(stats: dict) -> Column:
-    """The design-matrix entries in order: scaled numeric values, then one-hot indicators.
-
-    The categories of a column are one array, so the plan stays small however many there are.
-    """
-    parts = [F.array(*[scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]) for n in stats["numeric"]]).cast("array<double>")]
-    for c in stats["categorical"]:
-        place = F.coalesce(F.array_position(F.from_json(F.lit(json.dumps(c["categories"])), "array<string>"), filled_category(c["name"], c["mode"])), F.lit(0))
-        zeros = lambda n: F.array_repeat(F.lit(0.0), n.cast("int"))
-        size = len(c["categories"])
-        if size:
-            parts.append(F.when(place > 0, F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(size) - place))).otherwise(zeros(F.lit(size))))
-    return F.concat(*parts)
+def with_features(df: DataFrame, stats: dict, output: str) -> DataFrame:
+    """Add the model input: scaled numeric values, then one-hot indicators, kept sparse where that is smaller."""
+    numbers = {f"{output}_n{i}": scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]) for i, n in enumerate(stats["numeric"])}
+    named = {f"{output}_c{i}": c for i, c in enumerate(stats["categorical"]) if c["categories"]}
+    texts = {name: filled_category(c["name"], c["mode"]) for name, c in named.items()}
+    steps = df.withColumns(numbers | texts)
+    index, hot = [f"{name}_i" for name in named], [f"{name}_v" for name in named]
+    # Unseen values get the last index, which the encoder drops: all their indicators are zero.
+    for name, c in named.items():
+        steps = StringIndexerModel.from_labels(c["categories"], inputCol=name, outputCol=f"{name}_i", handleInvalid="keep").transform(steps)
+    if named:
+        steps = OneHotEncoder(inputCols=index, outputCols=hot, dropLast=True).fit(steps).transform(steps)
+    joined = VectorAssembler(inputCols=[*numbers, *hot], outputCol=output, handleInvalid="keep").transform(steps)
+    return joined.drop(*numbers, *named, *index, *hot)
 
 
 class _PrepParams(Params):
@@ -145,7 +143,7 @@ class FeaturePrep(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWr
 
 
 class FeaturePrepModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Applies fitted preparation statistics as one projection; adds a dense vector column."""
+    """Applies fitted preparation statistics as one projection; adds a vector column."""
 
     stats = Param(Params._dummy(), "stats", "fitted statistics as JSON", typeConverter=TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "output vector column", typeConverter=TypeConverters.toString)
@@ -160,4 +158,4 @@ class FeaturePrepModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return json.loads(self.getOrDefault("stats"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(feature_array(self.fitted())))
+        return with_features(dataset, self.fitted(), self.getOrDefault("outputCol"))

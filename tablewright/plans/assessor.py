@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import strict_iso_date
 from tablewright.functions.numbers import money, to_number, without_commas
+from tablewright.operators.bootstrap import line_bands
 from tablewright.operators.fill import fill_null_by_group_mode
 from tablewright.operators.lookup import apply_overrides
 from tablewright.operators.stats import (abs_correlation_matrix, auto_histogram, box_summary, exact_medians,
@@ -255,6 +256,11 @@ def price_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
         "slope_se", "ci_low", "ci_high")
 
 
+def price_line_bootstrap_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resampled 95 percent band around each single-feature price line, at 100 places per feature."""
+    return line_bands(home_table(spark, data_dir), "sale_price_num", REGRESSION_FEATURES)
+
+
 def price_histogram_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = home_table(spark, data_dir).filter(F.col("district").isin([float(d) for d in range(1, 16)]))
     return auto_histogram(homes, "district", "sale_price_num").orderBy("district", "bin")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import honorific, map_values
-from tablewright.operators.prep import (FeaturePrep, filled_category, filled_numeric,
-                                        fit_prep, scaled)
+from tablewright.operators.prep import (FeaturePrep, category_counts, filled_category, filled_numeric, fit_numeric,
+                                        modes, numeric_medians, scaled)
 from tablewright.operators.ranking import rank_within_group
 from tablewright.sources.tables import read_table
 from tablewright.sources.versioned import new_work_root
@@ -138,45 +138,44 @@ def survival_rate_by_title_group(spark: SparkSession, data_dir: str) -> DataFram
         F.avg(LABEL).alias("survival_rate"))
 
 
-def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_table(spark, data_dir)
-    return features, fit_prep(training_rows(features), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    medians = numeric_medians(training_rows(features), NUMERIC_FEATURES)
+    return features.select("passenger_id", *[filled_numeric(c, medians[c]).alias(c) for c in NUMERIC_FEATURES])
 
 
-def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, stats = _fitted(spark, data_dir)
-    return features.select("passenger_id", *[filled_numeric(n["name"], n["median"]).alias(n["name"])
-                                             for n in stats["numeric"]])
+def _category_table(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """Training categories with their row counts, written once for all that is learned from them."""
+    path = new_work_root(spark, "categories")
+    category_counts(training_rows(features), CATEGORICAL_FEATURES).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, stats = _fitted(spark, data_dir)
-    return features.select("passenger_id", *[filled_category(c["name"], c["mode"]).alias(c["name"])
-                                             for c in stats["categorical"]])
+    features = feature_table(spark, data_dir)
+    most = modes(category_counts(training_rows(features), CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
+    return features.select("passenger_id", *[filled_category(c, most[c]).alias(c) for c in CATEGORICAL_FEATURES])
 
 
 def numeric_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, stats = _fitted(spark, data_dir)
-    return features.select("passenger_id", *[
-        scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]).alias(n["name"])
-        for n in stats["numeric"]])
+    features = feature_table(spark, data_dir)
+    return features.select("passenger_id", *[scaled(filled_numeric(n["name"], n["median"]), n["mean"], n["sd"]).alias(n["name"])
+                                             for n in fit_numeric(training_rows(features), NUMERIC_FEATURES)])
 
 
 def categorical_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (passenger, feature, training category) with a 0/1 indicator.
 
-    Categories are fitted constants, so each row is expanded by ``explode`` of a literal array; no
-    join against a category table is needed.
+    Each value meets the table of its feature's categories, so the plan stays small however many there are.
     """
-    features, stats = _fitted(spark, data_dir)
-    cells = []
-    for c in stats["categorical"]:
-        value = filled_category(c["name"], c["mode"])
-        for v in c["categories"]:
-            cells.append(F.struct(F.lit(c["name"]).alias("feature"), F.lit(v).alias("category"),
-                                  F.lit(f"{c['name']}_{v}").alias("column_name"),
-                                  F.coalesce((value == F.lit(v)).cast("int"), F.lit(0)).alias("indicator")))
-    return features.select("passenger_id", F.inline(F.array(*cells)))
+    features = feature_table(spark, data_dir)
+    table = _category_table(spark, features)
+    most = modes(table, CATEGORICAL_FEATURES)
+    cells = features.select("passenger_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), filled_category(c, most[c]).alias("value")) for c in CATEGORICAL_FEATURES])))
+    return cells.join(table, "feature").select(
+        "passenger_id", "feature", "category", F.concat_ws("_", "feature", "category").alias("column_name"),
+        F.coalesce((F.col("value") == F.col("category")).cast("int"), F.lit(0)).alias("indicator"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
