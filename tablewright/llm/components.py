@@ -13,13 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: each node links its larger neighbours, then its smaller
     ones, to the least node it knows. The number of links never grows, and a node with very many links is
-    handled by a minimum per key and a join.
+    handled by a minimum per key and a join. The minima are written first: only then can Spark deal the links of
+    one node to several tasks.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m")), "least-neighbours")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")

@@ -60,15 +60,18 @@ def domain_shares(chunk: Chunk, chances: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def mix_to_targets(
-    documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], tokens: int | None = None, *, tolerance: float = 1e-4, most_steps: int = 100
+    documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float], tokens: int | None = None, *, tolerance: float = 1e-4, least_gain: float = 0.01
 ) -> DataFrame:
-    """Return doc_id, n_tokens, shares (by domain) and rate of every row of ``documents`` (doc_id, text).
+    """Return doc_id, n_tokens, shares (by domain), rate and missed domains for every row of ``documents`` (doc_id, text).
 
     ``rate`` is how often a document is to be read: ``sum(rate * n_tokens * shares[d])`` is close to
     ``targets[d]``, scaled to ``tokens`` in all (by default as many as there are). Tokens are words between
     white space. ``labelled`` has doc_id, text and domain; rows with other or no domains are skipped. Empty
-    texts keep a rate of 1 or so, having no tokens. A target whose domain has no tokens is missed. Repeated
-    rows get equal rates; extra columns are ignored.
+    texts keep a rate of 1 or so, having no tokens. Repeated rows get equal rates; extra columns are ignored.
+
+    The fit ends when all domains are within ``tolerance`` (a share of all tokens) of their targets, or when a
+    step lowers the squared error by less than ``least_gain`` of it, as for a domain that no document belongs
+    to. ``missed`` then names the domains that are off by more, in every row; otherwise it is empty.
     """
     domains = sorted(targets)
     chances = learn_domains(labelled, domains)
@@ -89,11 +92,16 @@ def mix_to_targets(
     aim = np.array([targets[d] for d in domains], float)
     aim *= (tokens or mass.sum()) / aim.sum()
     # Errors count in relation to a domain's tokens. As a document's shares sum to 1, a step of 1 is then never too long.
-    for _ in range(most_steps):
-        slope = (now - aim) / np.maximum(mass, 1)
-        if np.abs(now - aim).max() <= tolerance * aim.sum():
+    error = np.inf
+    while np.abs(now - aim).max() > tolerance * aim.sum():
+        before, error = error, float((((now - aim) ** 2) / np.maximum(mass, 1)).sum())
+        if error > (1 - least_gain) * before:
             break
+        slope = (now - aim) / np.maximum(mass, 1)
         rate = F.greatest(F.lit(0.0), rate - sum((s * float(x) for s, x in zip(share, slope, strict=True)), F.lit(0.0)))
         now = np.nan_to_num(totals(rate))
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return weighed.select("doc_id", "n_tokens", named.alias("shares"), rate.alias("rate"))
+    missed = [d for d, off in zip(domains, np.abs(now - aim), strict=True) if off > tolerance * aim.sum()]
+    return weighed.select(
+        "doc_id", "n_tokens", named.alias("shares"), rate.alias("rate"), F.array(*map(F.lit, missed)).cast("array<string>").alias("missed")
+    )

@@ -132,7 +132,8 @@ def _candidates(rows: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch([pa.array(bands.view(np.int64).ravel()), pa.array(node, pa.int64())], ["bucket", "node"])
 
     members = stored(rows.select("node", "text").mapInArrow(sign, "bucket long, node long"), "bands")
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
+    # Written first, so that Spark can deal the members of one large bucket to several tasks; so are other tables per key below.
+    heads = stored(members.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last"), "bucket-heads")
     links = members.join(heads, "bucket").where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b"))
     found = stored(connected_components(links), "clusters")
     return found.union(found.select("root", "root").distinct())
@@ -161,11 +162,11 @@ def near_duplicate_groups(documents: DataFrame, least: float = 0.8, words: int =
             cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
             yield pa.record_batch([chunk.rows.column(0), chunk.rows.column(1), cut(codes), cut(weights.astype(np.uint32))], ["root", "node", "codes", "weights"])
 
-    texts = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    one = rows.join(texts.join(clusters, "node").select("node", "first", "root"), "node").where(F.col("doc_id").eqNullSafe(F.col("first")))
+    texts = stored(rows.groupBy("node").agg(F.min("doc_id").alias("first")), "distinct-texts")
+    one = rows.join(stored(texts.join(clusters, "node").select("node", "first", "root"), "clustered-texts"), "node").where(F.col("doc_id").eqNullSafe(F.col("first")))
     sets = stored(one.select("root", "node", "text").mapInArrow(shingle, "root long, node long, codes binary, weights binary"), "shingles")
     sets = sets.dropDuplicates(["node"])
-    parts = sets.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    parts = stored(sets.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")), "cluster-sizes")
     dealt = (
         sets.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -68,6 +68,13 @@ def test_rates_reach_the_targets(spark):
         assert sums[domain] == pytest.approx(share * sums["all"], rel=0.01)
 
 
+def test_a_target_without_documents_is_named(spark):
+    rows = domain_rows(60)
+    found = mix_to_targets(as_table(spark, rows), labelled(spark, rows), {**TARGETS, "nowhere": 0.2})
+    assert found.count() == 60 and all("nowhere" in r["missed"] for r in found.select("missed").collect())
+    assert {tuple(r["missed"]) for r in mix_to_targets(as_table(spark, rows), labelled(spark, rows), TARGETS).select("missed").collect()} == {()}
+
+
 def test_empty_mix(spark):
     assert mix_to_targets(as_table(spark, []), labelled(spark, domain_rows(8)), TARGETS).count() == 0
     assert mix_to_targets(as_table(spark, [(1, None)]), labelled(spark, domain_rows(8)).limit(0), TARGETS).count() == 1
