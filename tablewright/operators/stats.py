@@ -89,6 +89,11 @@ def _value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
 SLICES = 256  # slices of the value range for each factor e
 
 
+def value_slice(v: Column) -> Column:
+    """The slice of the value range that a number lies in, in the order of the numbers; NaN comes last."""
+    return F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(F.floor(F.signum(v) * F.log1p(F.abs(v)) * SLICES))
+
+
 def exact_quantiles(df: DataFrame, group: str, value: str, fractions: list[float]) -> DataFrame:
     """Per group (null a group of its own): ``n`` non-null values, their least ``lo``, their largest ``hi``
     and their exact ``quantiles`` by linear interpolation (null entries without any value).
@@ -97,8 +102,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, fractions: list[float
     hold a wanted place are put in order, so no task holds or sorts all values of a large group.
     """
     v = F.col("_v")
-    place_in_range = F.floor(F.signum(v) * F.log1p(F.abs(v)) * SLICES)
-    counts = _value_counts(df, group, value).withColumn("_slice", F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(place_in_range))
+    counts = _value_counts(df, group, value).withColumn("_slice", value_slice(v))
     whole = Window.partitionBy("_g")
     upto = F.sum("_in").over(whole.orderBy(F.col("_slice").asc_nulls_first()))
     slices = counts.groupBy("_g", "_slice").agg(F.sum("_n").alias("_in"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).select(

@@ -17,6 +17,7 @@ from tablewright.functions.text import after_last, before_first, between_last_tw
 from tablewright.operators.dedupe import first_per_group, numbered_repeats
 from tablewright.operators.fill import fill_blank_from_sibling, sibling_value_counts
 from tablewright.operators.ranking import rank_within_group
+from tablewright.operators.stats import exact_medians
 from tablewright.sources.tables import SCHEMAS, read_table
 from tablewright.sources.versioned import VersionedTable, new_work_root
 
@@ -226,6 +227,26 @@ def repeat_sale_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_index(sale_price_change_by_parcel(spark, data_dir))
 
 
+def assessment_ratios(cleaned: DataFrame) -> DataFrame:
+    """Per land use and sale year, how assessed values relate to prices; see :func:`assessment_ratio_job`."""
+    ratio = F.col("total_value").cast("double") / F.col("sale_price")
+    sold = cleaned.where("sale_date_converted is not null and sale_price > 0 and total_value > 0").select(
+        F.struct("land_use", F.year("sale_date_converted").alias("sale_year")).alias("market"), "sale_price", "total_value", ratio.alias("ratio")).checkpoint()
+    medians = exact_medians(sold, "market", "ratio").select(F.col("market").alias("of"), "median").checkpoint()
+    level = F.sum("total_value").cast("double") / F.sum("sale_price")
+    return sold.join(medians, F.col("market") == F.col("of")).groupBy("market", "median").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.avg(F.abs(F.col("ratio") - F.col("median"))).alias("spread"),
+        (F.avg("ratio") / level).alias("price_related_differential"),
+    ).select("market.land_use", "market.sale_year", "n_sales", F.col("median").alias("median_ratio"),
+             (F.col("spread") / F.col("median") * 100).alias("dispersion_pct"), "price_related_differential")
+
+
+def assessment_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed value over sale price per land use and year: the median, how far sales scatter around it, and whether
+    expensive properties are assessed lower than cheap ones (price_related_differential above 1)."""
+    return assessment_ratios(clean_sales(sales(spark, data_dir)))
+
+
 def distinct_owner_estimate(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
     """Exact row count and a mergeable HLL sketch estimate of distinct non-null values per group.
 
@@ -347,3 +368,12 @@ SELECT parcel_id, unique_id, lag(unique_id) OVER w AS previous_unique_id, lag(sa
 FROM ({HOUSING_CLEANING_JOB_SQL}) WHERE sale_date_converted IS NOT NULL
 WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date_converted, unique_id)
 QUALIFY lag(unique_id) OVER w IS NOT NULL"""
+
+ASSESSMENT_RATIO_JOB_SQL = f"""
+WITH s AS (SELECT land_use, CAST(year(sale_date_converted) AS INTEGER) AS sale_year, sale_price, total_value,
+                  CAST(total_value AS DOUBLE) / sale_price AS ratio
+           FROM ({HOUSING_CLEANING_JOB_SQL}) WHERE sale_date_converted IS NOT NULL AND sale_price > 0 AND total_value > 0),
+     m AS (SELECT *, median(ratio) OVER (PARTITION BY land_use, sale_year) AS mid FROM s)
+SELECT land_use, sale_year, count(*) AS n_sales, any_value(mid) AS median_ratio, avg(abs(ratio - mid)) / any_value(mid) * 100 AS dispersion_pct,
+       avg(ratio) / (CAST(sum(total_value) AS DOUBLE) / CAST(sum(sale_price) AS DOUBLE)) AS price_related_differential
+FROM m GROUP BY land_use, sale_year"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import honorific, map_values
+from tablewright.operators.drift import column_drift
 from tablewright.operators.prep import (FeaturePrep, category_counts, filled_category, filled_numeric, fit_numeric,
                                         modes, numeric_medians, scaled)
 from tablewright.operators.ranking import rank_within_group
@@ -138,6 +139,12 @@ def survival_rate_by_title_group(spark: SparkSession, data_dir: str) -> DataFram
         F.avg(LABEL).alias("survival_rate"))
 
 
+def passenger_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input, how far unlabelled passengers differ from labelled ones, to check before scoring them."""
+    found = column_drift(feature_table(spark, data_dir), F.col("source") == "train", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    return found.withColumnsRenamed({"first_missing": "train_missing", "second_missing": "test_missing"})
+
+
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_table(spark, data_dir)
     medians = numeric_medians(training_rows(features), NUMERIC_FEATURES)
@@ -300,3 +307,22 @@ SURVIVAL_RATE_BY_TITLE_GROUP_SQL = f"""
 SELECT title_group, pclass, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
        avg(survived) AS survival_rate
 FROM ({FEATURE_TABLE_SQL}) WHERE source = 'train' AND survived IS NOT NULL GROUP BY title_group, pclass"""
+
+
+def _drift_sql(feature: str, kind: str) -> str:
+    if kind == "numeric":
+        shift, upto = "max(abs(a / nullif(all_a, 0) - b / nullif(all_b, 0)))", "ORDER BY v"
+    else:
+        shift, upto = "sum(abs(a / nullif(all_a, 0) - b / nullif(all_b, 0))) / 2", "PARTITION BY v"
+    return f"""
+SELECT '{feature}' AS feature, '{kind}' AS kind,
+       (SELECT avg(CAST({feature} IS NULL AS INTEGER)) FROM f WHERE source = 'train') AS train_missing,
+       (SELECT avg(CAST({feature} IS NULL AS INTEGER)) FROM f WHERE source = 'test') AS test_missing,
+       (SELECT {shift} FROM (
+          SELECT sum(a) OVER ({upto}) AS a, sum(b) OVER ({upto}) AS b, sum(a) OVER () AS all_a, sum(b) OVER () AS all_b
+          FROM (SELECT {feature} AS v, count(*) FILTER (WHERE source = 'train') AS a, count(*) FILTER (WHERE source = 'test') AS b
+                FROM f WHERE {feature} IS NOT NULL GROUP BY 1))) AS shift"""
+
+
+PASSENGER_DRIFT_REPORT_SQL = f"WITH f AS ({FEATURE_TABLE_SQL})" + " UNION ALL ".join(
+    [_drift_sql(c, "numeric") for c in NUMERIC_FEATURES] + [_drift_sql(c, "categorical") for c in CATEGORICAL_FEATURES])

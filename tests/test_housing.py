@@ -21,6 +21,7 @@ CASES = [
     ("housing_cleaning_job", housing.HOUSING_CLEANING_JOB_SQL),
     ("parcel_sale_history", housing.PARCEL_SALE_HISTORY_SQL),
     ("sale_price_change_by_parcel", housing.SALE_PRICE_CHANGE_BY_PARCEL_SQL),
+    ("assessment_ratio_job", housing.ASSESSMENT_RATIO_JOB_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("categorical_one_hot", passengers.CATEGORICAL_ONE_HOT_SQL),
     ("stratified_folds", passengers.STRATIFIED_FOLDS_SQL),
     ("survival_rate_by_title_group", passengers.SURVIVAL_RATE_BY_TITLE_GROUP_SQL),
+    ("passenger_drift_report", passengers.PASSENGER_DRIFT_REPORT_SQL),
 ]
 
 
