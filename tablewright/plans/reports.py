@@ -8,7 +8,7 @@ Each public function of ``(spark, data_dir)`` is one query over the ``daily_case
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_day_year
@@ -367,6 +367,50 @@ def case_report_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         number(missing).alias("missing_days"), *[number(F.col(f"{c}_days")).alias(f"{c}_days") for c in ("revised", "falling", "mismatched", "negative")])
 
 
+def published_totals_by_day(rows: DataFrame) -> DataFrame:
+    """World totals as known at the end of each day of loading, beside those known in the end; see
+    :func:`published_totals_replay_job`. ``rows`` are case reports with their report_date.
+
+    Each version of a report counts from the day it was loaded until the next version's. So it adds its figures on
+    one day and takes them back on another, and running sums over days give all past states in one pass.
+    """
+    rows = rows.withColumn("load_day", F.to_date("loaded_at"))
+    key = ["iso_code", "report_date"]
+    versions = latest_per_key(rows.where("report_date is not null and load_day is not null"), [*key, "load_day"], "loaded_at")
+    by_key = Window.partitionBy(*key)
+    placed = dashboard_rows(versions.withColumns({
+        "until": F.lead("load_day").over(by_key.orderBy("load_day")), "first_day": F.min("load_day").over(by_key),
+        "countable": F.date_add("report_date", 1)}))
+    since, newest = F.greatest("load_day", "countable"), F.col("until").isNull()
+
+    def event(holds: Column, day: Column, shown: int = 0, final: int = 0, late: int = 0) -> Column:
+        return F.when(holds, F.struct(day.alias("day"), F.lit(shown).alias("shown"), F.lit(final).alias("final"), F.lit(late).alias("late")))
+
+    was_late = newest & (F.col("first_day") > F.col("countable"))
+    events = placed.select("new_cases", "new_deaths", F.inline(F.array(
+        event(newest | (since < F.col("until")), since, shown=1), event(since < F.col("until"), F.col("until"), shown=-1),
+        event(newest, F.col("countable"), final=1), event(was_late, F.col("countable"), late=1), event(was_late, F.col("first_day"), late=-1),
+    ))).where("day is not null")
+    # Counts of non-null figures tell a sum of 0 from one of nothing.
+    sums = {f"{state}_{name}": (F.col(state), F.col(f"new_{name}")) for name in ("cases", "deaths") for state in ("shown", "final")}
+    changes = events.groupBy("day").agg(
+        *[F.sum(sign * value).alias(c) for c, (sign, value) in sums.items()],
+        *[F.sum(F.when(value.isNotNull(), sign)).alias(f"{c}_n") for c, (sign, value) in sums.items()], F.sum("late").alias("late_reports"))
+    span = rows.agg(F.min("load_day").alias("a"), F.max("load_day").alias("b")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("day"), F.lit(True).alias("listed"))
+    # One row per day, so a single task can add them up.
+    upto = Window.orderBy("day")
+    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0))
+    return changes.join(days, "day", "full").select(
+        F.col("day").alias("as_of_day"), *[F.when(total(f"{c}_n") > 0, total(c)).alias(c) for c in sums], total("late_reports").alias("late_reports"), "listed",
+    ).where("listed").drop("listed")
+
+
+def published_totals_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each past day's dashboard could show as world totals, what is known now, and how many reports came later."""
+    return published_totals_by_day(cases(spark, data_dir))
+
+
 def daily_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all case reports into a fresh keyed table; a later delivery replaces an earlier one."""
     table = VersionedTable(spark, new_work_root(spark, "case_reports"))
@@ -537,3 +581,17 @@ SELECT b.iso_code, t.measure, bad_date_rows, coalesce(reported_days, 0) AS repor
        coalesce(last_day - first_day + 1 - reported_days, 0) AS missing_days, coalesce(revised_days, 0) AS revised_days,
        coalesce(falling_days, 0) AS falling_days, coalesce(mismatched_days, 0) AS mismatched_days, coalesce(negative_days, 0) AS negative_days
 FROM b CROSS JOIN (VALUES ('cases'), ('deaths')) t(measure) LEFT JOIN v USING (iso_code) LEFT JOIN s ON s.iso_code = b.iso_code AND s.measure = t.measure"""
+
+PUBLISHED_TOTALS_REPLAY_JOB_SQL = f"""
+WITH r AS (SELECT *, CAST(loaded_at AS DATE) AS load_day, min(CAST(loaded_at AS DATE)) OVER (PARTITION BY iso_code, report_date) AS first_day
+           FROM (SELECT DISTINCT *, {REPORT_DATE_SQL} AS report_date FROM daily_cases) WHERE report_date IS NOT NULL),
+     days AS (SELECT CAST(unnest(generate_series(min(CAST(loaded_at AS DATE)), max(CAST(loaded_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS as_of_day
+              FROM daily_cases),
+     latest AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY iso_code, report_date ORDER BY loaded_at DESC) = 1),
+     state AS (SELECT * FROM days JOIN r ON load_day <= as_of_day AND report_date < as_of_day
+               QUALIFY row_number() OVER (PARTITION BY as_of_day, iso_code, report_date ORDER BY loaded_at DESC) = 1),
+     shown AS (SELECT as_of_day, sum(new_cases) AS c, sum(new_deaths) AS d FROM state WHERE {DASHBOARD_FILTER_SQL} GROUP BY 1),
+     final AS (SELECT as_of_day, sum(new_cases) AS c, sum(new_deaths) AS d, count(*) FILTER (WHERE first_day > as_of_day) AS late
+               FROM days JOIN latest ON report_date < as_of_day WHERE {DASHBOARD_FILTER_SQL} GROUP BY 1)
+SELECT as_of_day, shown.c AS shown_cases, final.c AS final_cases, shown.d AS shown_deaths, final.d AS final_deaths, coalesce(late, 0) AS late_reports
+FROM days LEFT JOIN shown USING (as_of_day) LEFT JOIN final USING (as_of_day)"""

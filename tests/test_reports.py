@@ -26,6 +26,7 @@ CASES = [
     ("vaccination_vs_death_rate", reports.VACCINATION_VS_DEATH_RATE_SQL),
     ("vaccination_daily_smoothed", reports.VACCINATION_DAILY_SMOOTHED_SQL),
     ("case_report_audit_job", reports.CASE_REPORT_AUDIT_JOB_SQL),
+    ("published_totals_replay_job", reports.PUBLISHED_TOTALS_REPLAY_JOB_SQL),
 ]
 
 
