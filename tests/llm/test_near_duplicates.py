@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import text_chunks
-from tablewright.llm.near_duplicates import first_arrivals, near_duplicate_groups, weighted_shingles
+from tablewright.llm.near_duplicates import first_arrivals, near_duplicate_groups, possibly_among, weighted_shingles
 from tests.llm.texts import ODD, as_table, words
 
 
@@ -96,3 +97,9 @@ def test_registers_agree_as_often_as_the_similarity_says():
     owner = first_arrivals(row, codes, weights, 2, 20_000)
     expected = similarity(shingles(" ".join(base)), shingles(" ".join(other)))
     assert float(np.mean(owner[0] == owner[1])) == pytest.approx(expected, abs=0.02)
+
+
+def test_rows_without_a_partner_stay_where_they_are(spark):
+    rows = spark.range(20000).select("id", F.xxhash64("id").alias("node"))
+    kept = {r["id"] for r in possibly_among(rows, rows.where("id % 10 = 0").select("node"), "node").collect()}
+    assert set(range(0, 20000, 10)) <= kept and len(kept) < 2100
