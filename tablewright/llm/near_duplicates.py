@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.arrays import NOT_SPACE, Chunk, RunCodes, mix, row_of, text_chunks, word_codes, word_spans
 from tablewright.llm.components import connected_components
 from tablewright.llm.storage import stored
+from tablewright.operators.matching import possibly_among
 
 BANDS, BAND_ROWS = 40, 8  # finds a pair of similarity 0.8 with a chance of 0.9994
 BLOCK = 256
-MARKS = 2**26  # bits, 8 MB
 
 
 def weighted_shingles(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,18 +140,6 @@ def _candidates(rows: DataFrame, words: int) -> DataFrame:
     return found.union(found.select("root", "root").distinct())
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column``, a hash, may occur in ``keys``: all that do, and some others by chance.
-
-    Every task gets a bitmap of fixed size, so rows that a later join would drop need not move to it."""
-    place = F.pmod(F.col(column), F.lit(MARKS)) + 1
-    marks = keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
-    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket")).where(marked).select(*rows.columns)
-
-
 def has_words(text: Column) -> Column:
     """If a text has anything but ASCII white space; null has not."""
     return F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]")
